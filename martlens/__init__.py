@@ -16,4 +16,12 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming versions of ingest and the fact table
 """
 
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python code that runs inside tasks (the forest grower and scorer) is shipped
+# with the task by value, so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
