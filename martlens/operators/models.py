@@ -116,14 +116,18 @@ def with_series_scale(rows: DataFrame, keys: Sequence[str], fitted: Column | Non
 
 
 def scaled_features(rows: DataFrame, spec: ModelSpec, with_label: bool) -> DataFrame:
-    """Assemble ``features`` (and ``label``) in the scaled space of each series."""
-    exprs = {m: F.col(m) / F.col("_s") for m in MONEY_COLUMNS}
-    exprs["order_count"] = F.col("order_count").cast("double") / F.col("_c")
-    exprs["t"] = F.col("t").cast("double")
+    """Assemble ``features`` (and ``label``) in the scaled space of each series.
+
+    Scaled values go to separate columns, so the input columns stay unchanged.
+    """
+    exprs = {f"_x_{m}": F.col(m) / F.col("_s") for m in MONEY_COLUMNS}
+    exprs["_x_order_count"] = F.col("order_count").cast("double") / F.col("_c")
+    exprs["_x_t"] = F.col("t").cast("double")
     if with_label:
         exprs["label"] = F.col("revenue") / F.col("_s")
     prepared = rows.withColumns(exprs)
-    return VectorAssembler(inputCols=list(spec.features), outputCol="features").transform(prepared)
+    assembler = VectorAssembler(inputCols=[f"_x_{c}" for c in spec.features], outputCol="features")
+    return assembler.transform(prepared).drop(*exprs.keys() - {"label"})
 
 
 def _fit(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
