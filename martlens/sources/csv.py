@@ -11,7 +11,12 @@ set per table rather than globally.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+# Stand-in the reader gives a quoted empty field, so it is not taken for null;
+# string columns turn it back into ''.
+_QUOTED_EMPTY = "\u0000\u0001quoted-empty\u0001\u0000"
 
 _DIALECT = {
     "header": "true",
@@ -35,12 +40,20 @@ def read_csv(
 ) -> DataFrame:
     """Read headed CSV with the declared ``schema`` (inferred only when none is given)."""
     reader = spark.read.options(**_DIALECT).option("multiLine", str(multiline).lower()).option("mode", mode)
-    reader = reader.option("emptyValue", "")
+    reader = reader.option("emptyValue", _QUOTED_EMPTY)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:
         reader = reader.schema(schema)
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == F.lit(_QUOTED_EMPTY), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
