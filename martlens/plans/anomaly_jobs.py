@@ -111,37 +111,50 @@ FROM fact
 )
 
 
-def iqr_fences(spark: SparkSession, source_dir: str, k: float = 4.5) -> DataFrame:
-    """Exact quartiles of price, the fences and the rows outside them."""
-    prices = clean_fact(spark, source_dir).select("price").persist()
-    fences = outlier_ops.iqr_fences(prices, "price", k)
+def _fence_report(prices: DataFrame, fences: outlier_ops.Fences, columns: tuple[str, ...]) -> DataFrame:
+    """One row with the fence values and flag counts (computed now)."""
     counted = prices.agg(
         F.count_if(fences.outside("price")).alias("flagged_rows"), F.count(F.lit(1)).alias("total_rows")
+    ).first()
+    values = {
+        "q1": fences.q1, "q3": fences.q3, "iqr": fences.iqr, "lower": fences.lower,
+        "upper": fences.upper, "flagged_rows": counted["flagged_rows"], "total_rows": counted["total_rows"],
+    }
+    types = {c: ("bigint" if c.endswith("_rows") else "double") for c in columns}
+    return prices.sparkSession.createDataFrame(
+        [tuple(values[c] for c in columns)], ", ".join(f"{c} {types[c]}" for c in columns)
     )
-    return counted.select(
-        *[F.lit(v).cast("double").alias(n) for n, v in
-          (("q1", fences.q1), ("q3", fences.q3), ("iqr", fences.iqr), ("lower", fences.lower),
-           ("upper", fences.upper))],
-        "flagged_rows", "total_rows",
-    )
+
+
+def iqr_fences(spark: SparkSession, source_dir: str, k: float = 4.5) -> DataFrame:
+    """Exact quartiles of price, the fences and the rows outside them."""
+    prices = clean_fact(spark, source_dir).select("price").persist()
+    try:
+        fences = outlier_ops.iqr_fences(prices, "price", k)
+        return _fence_report(prices, fences, ("q1", "q3", "iqr", "lower", "upper", "flagged_rows", "total_rows"))
+    finally:
+        prices.unpersist()
 
 
 def approx_iqr_fences(spark: SparkSession, source_dir: str, k: float = 4.5) -> DataFrame:
     """Sketch-based quartile fences (rank error <= 0.0001 n) and the rows outside them."""
     prices = clean_fact(spark, source_dir).select("price").persist()
-    fences = outlier_ops.approx_iqr_fences(prices, "price", k)
-    counted = prices.agg(F.count_if(fences.outside("price")).alias("flagged_rows"))
-    return counted.select(
-        *[F.lit(v).cast("double").alias(n) for n, v in
-          (("q1", fences.q1), ("q3", fences.q3), ("lower", fences.lower), ("upper", fences.upper))],
-        "flagged_rows",
-    )
+    try:
+        fences = outlier_ops.approx_iqr_fences(prices, "price", k)
+        return _fence_report(prices, fences, ("q1", "q3", "lower", "upper", "flagged_rows"))
+    finally:
+        prices.unpersist()
 
 
-def _fenced(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fact rows with ``iqr_price_flag`` (persisted: the quartile passes reread them)."""
-    fact = clean_fact(spark, source_dir).persist()
-    return outlier_ops.iqr_flag(fact, "price")
+def _fenced(spark: SparkSession, source_dir: str, k: float = 4.5) -> DataFrame:
+    """Fact rows with ``iqr_price_flag``; only prices are persisted for the quartile passes."""
+    fact = clean_fact(spark, source_dir)
+    prices = fact.select("price").persist()
+    try:
+        fences = outlier_ops.iqr_fences(prices, "price", k)
+    finally:
+        prices.unpersist()
+    return fact.withColumn("iqr_price_flag", fences.outside("price"))
 
 
 def iqr_price_flag(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,8 +225,9 @@ def _scored(fact: DataFrame, keep: list[str]) -> DataFrame:
 
 def isolation_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Anomaly score of every fact row and the flag on the most isolated 1%."""
-    fact = clean_fact(spark, source_dir).persist()
-    scored = _scored(fact, ["order_id", "order_item_id"])
+    keep = ["order_id", "order_item_id"]
+    fact = clean_fact(spark, source_dir).select(*keep, *outlier_ops.ANOMALY_FEATURES).persist()
+    scored = _scored(fact, keep)
     fact.unpersist()
     return forest_ops.flag_top_scores(scored).select("order_id", "order_item_id", "anomaly_score", "iso_anomaly")
 

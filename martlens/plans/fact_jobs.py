@@ -178,10 +178,23 @@ def build_fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return store_fact_table(spark, fact_inputs(spark, source_dir), out, csv_dir=f"{out}/fact_orders_csv").fact
 
 
+def price_threshold(fact: DataFrame, q: float = 0.999) -> float | None:
+    """The exact ``q`` price quantile of ``fact``.
+
+    Only the price column is persisted for the quantile passes, and it is
+    released afterwards; the fact rows themselves stay lazy.
+    """
+    prices = fact.select("price").persist()
+    try:
+        return quantile_threshold(prices, "price", q)
+    finally:
+        prices.unpersist()
+
+
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The fact rows with ``price_outlier`` (persisted clean rows, not written)."""
-    clean = clean_fact(spark, source_dir).persist()
-    return clean.withColumn("price_outlier", above("price", quantile_threshold(clean, "price", 0.999)))
+    """The fact rows with ``price_outlier`` (lazy; not written)."""
+    clean = clean_fact(spark, source_dir)
+    return clean.withColumn("price_outlier", above("price", price_threshold(clean)))
 
 
 FACT_ROWS_FOR_STATE_SQL = (
@@ -217,16 +230,23 @@ FROM fact, cut GROUP BY cut.threshold
 
 def price_quantile_flag(spark: SparkSession, source_dir: str, q: float = 0.999) -> DataFrame:
     """The exact ``q`` price quantile and the items priced strictly above it."""
-    clean = clean_fact(spark, source_dir).select("price").persist()
-    threshold = quantile_threshold(clean, "price", q)
-    return _threshold_counts(clean, threshold)
+    prices = clean_fact(spark, source_dir).select("price").persist()
+    try:
+        threshold = quantile_threshold(prices, "price", q)
+        return _threshold_counts(prices, threshold)
+    finally:
+        prices.unpersist()
 
 
 def _threshold_counts(prices: DataFrame, threshold: float | None) -> DataFrame:
+    """One row: threshold, rows strictly above it, all rows (computed now)."""
     counted = prices.agg(
         F.count_if(above("price", threshold)).alias("flagged_rows"), F.count(F.lit(1)).alias("total_rows")
+    ).first()
+    return prices.sparkSession.createDataFrame(
+        [(threshold, counted["flagged_rows"], counted["total_rows"])],
+        "threshold double, flagged_rows bigint, total_rows bigint",
     )
-    return counted.select(F.lit(threshold).cast("double").alias("threshold"), "flagged_rows", "total_rows")
 
 
 def approx_price_quantile_flag(
@@ -234,5 +254,8 @@ def approx_price_quantile_flag(
 ) -> DataFrame:
     """A sketch-based ``q`` price quantile (rank error <= n / accuracy) and the items above it."""
     prices = clean_fact(spark, source_dir).select("price").persist()
-    (threshold,) = approx_quantiles(prices, "price", [q], accuracy)
-    return _threshold_counts(prices, threshold)
+    try:
+        (threshold,) = approx_quantiles(prices, "price", [q], accuracy)
+        return _threshold_counts(prices, threshold)
+    finally:
+        prices.unpersist()

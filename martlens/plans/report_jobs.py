@@ -64,7 +64,8 @@ def row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows at each stage: raw tables, joined, clean, months and feature months.
 
     All counts are one-row aggregates unioned into a single job; the joined
-    rows are persisted because the clean rows are derived from them.
+    rows are persisted for it because the clean rows are derived from them,
+    and released once the counts are in.
     """
     tables = load_tables(spark, source_dir, RAW_TABLES)
     joined = fact_ops.join_order_tables(tables).persist()
@@ -75,4 +76,8 @@ def row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
         ("joined", joined), ("clean", clean), ("months", monthly), ("feature_months", features),
     ]
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias("stage"), "rows") for n, df in stages]
-    return reduce(DataFrame.unionByName, counts)
+    try:
+        rows = reduce(DataFrame.unionByName, counts).collect()
+    finally:
+        joined.unpersist()
+    return spark.createDataFrame([(r["stage"], r["rows"]) for r in rows], "stage string, rows bigint")
