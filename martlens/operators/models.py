@@ -27,6 +27,7 @@ forecast.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.feature import VectorAssembler
@@ -143,6 +144,19 @@ def _fit(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
         data.unpersist()
 
 
+def fit_all(jobs: Sequence[tuple[ModelSpec, DataFrame]], keys: Sequence[str]) -> list:
+    """Fit several (model, rows) pairs at once.
+
+    Each fit is a chain of small Spark jobs; submitting them from separate
+    driver threads lets their tasks share the executors (as MLlib's own
+    cross-validation does with ``parallelism``).
+    """
+    if len(jobs) <= 1:
+        return [_fit(spec, rows, keys) for spec, rows in jobs]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        return list(pool.map(lambda job: _fit(job[0], job[1], keys), jobs))
+
+
 def _predict(model, spec: ModelSpec, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` on the original scale (unclamped)."""
     assembled = scaled_features(rows, spec, with_label=False)
@@ -188,8 +202,7 @@ def backtest(
     test = scaled.where(F.col("split") == "test")
     parts = []
     if train.limit(1).count() > 0:
-        for spec in models:
-            model = _fit(spec, train, keys)
+        for spec, model in zip(models, fit_all([(m, train) for m in models], keys)):
             parts.append(
                 _predict(model, spec, test).select(
                     *keys, F.lit(spec.name).alias("model"), "year_month",
@@ -371,13 +384,14 @@ def forecast_series(
     chosen = [r["model"] for r in winners.select("model").distinct().collect()]
     by_name = {m.name: m for m in models}
     usable = series_with_enough_rows(features, keys, min_rows)
-    forecasts = []
+    plans = []
     for name in sorted(chosen, key=MODEL_ORDER.index):
-        spec = by_name[name]
         picked = winners.where(F.col("model") == name).select(*keys)
         series = usable.join(picked, list(keys), "left_semi") if keys else usable
-        scaled = with_series_scale(series, keys).cache()
-        model = _fit(spec, scaled, keys)
+        plans.append((by_name[name], series, with_series_scale(series, keys).cache()))
+    fitted = fit_all([(spec, scaled) for spec, _series, scaled in plans], keys)
+    forecasts = []
+    for (spec, series, scaled), model in zip(plans, fitted):
         scales = scaled.groupBy(*keys).agg(F.first("_s").alias("_s"), F.first("_c").alias("_c"))
         state = forecast_state(series, keys)
         state = state.join(scales, list(keys), "inner") if keys else state.withColumns(
