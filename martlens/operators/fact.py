@@ -13,9 +13,12 @@ Join semantics: matching is exact text, null keys never match, repeated rows
 on either side multiply rows, orders without items keep one row, items naming
 no order vanish.
 
-Plan notes. The first two joins share the ``order_id`` partitioning (payment
-totals are aggregated per order before the join, with a map-side partial
-aggregate), so the joined frame is shuffled on ``order_id`` once. The product
+Plan notes. Buyers are joined at order grain, before the items
+multiply the rows, so the wide item-grain rows are never shuffled on
+``customer_id``. The item and payment joins then share the ``order_id``
+partitioning (payment totals are aggregated per order before the join, with
+a map-side partial aggregate). The order of left joins does not change the
+result: each join's key comes from the order or item side. The product
 lookup is joined to its category names first, at product grain, so the
 item-grain product join happens once. No join carries a broadcast hint:
 adaptive execution measures each side at run time and broadcasts only sides
@@ -26,7 +29,7 @@ partition of a hot product (one product can hold a large share of all items).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions import money_sum, nan_to_null, parse_timestamp
@@ -34,6 +37,9 @@ from martlens.sources.schemas import ORDER_DATE_COLUMNS
 
 KEPT_STATUSES: tuple[str, ...] = ("delivered", "shipped", "invoiced")
 
+# A join key with more left rows than this is split over several tasks.
+HOT_KEY_ROWS = 2_000_000
+
 FACT_COLUMNS: tuple[str, ...] = (
     "order_id", "customer_id", "order_status", "order_purchase_timestamp",
     "order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date",
@@ -61,6 +67,64 @@ def product_categories(products: DataFrame, category_names: DataFrame) -> DataFr
     ).select("product_id", "product_category_name", "product_category_name_english")
 
 
+def adaptive_skew_split(spark) -> bool:
+    """True when adaptive execution will split skewed join partitions itself."""
+    conf = spark.conf
+    return (
+        conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+        and conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    )
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Keys with at least ``min_rows`` rows and how many parts each is split into.
+
+    Counting is a map-side combined aggregate; the result holds at most
+    ``rows / min_rows`` keys, which bounds what is later broadcast.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= min_rows)
+    return counts.select(key, F.ceil(F.col("_rows") / F.lit(min_rows)).cast("int").alias("_parts"))
+
+
+def left_join_split_hot(
+    left: DataFrame, right: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """``left`` left-joined to ``right`` on ``key``, spreading hot keys over several tasks.
+
+    Left rows of a hot key get a salt from a content hash (stable if a task
+    is retried), and that key's right rows are repeated once per salt. Other
+    keys join with salt 0. The result equals the plain left join.
+    """
+    hot = F.broadcast(hot_keys(left, key, min_rows))
+    salted_left = left.join(hot, key, "left").withColumn(
+        "_salt",
+        F.when(F.col("_parts").isNull(), F.lit(0)).otherwise(
+            F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.col("_parts"))
+        ),
+    ).drop("_parts")
+    salted_right = right.join(hot, key, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_parts").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("_parts") - 1)
+            )
+        ),
+    ).drop("_parts")
+    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
+
+
+def join_products(df: DataFrame, products: DataFrame) -> DataFrame:
+    """Item rows with their product categories.
+
+    One product can hold a large share of all items. Adaptive execution
+    splits such a partition when its skew handling is on (Spark's default);
+    otherwise the hot products are salted explicitly.
+    """
+    if adaptive_skew_split(df.sparkSession):
+        return df.join(products, "product_id", "left")
+    return left_join_split_hot(df, products, "product_id")
+
+
 def join_order_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """The raw joined rows, before any cleaning; dates stay text, NaN stays NaN."""
     orders = tables["purchase_orders"]
@@ -69,11 +133,11 @@ def join_order_tables(tables: dict[str, DataFrame]) -> DataFrame:
     buyers = tables["buyers"].select("customer_id", "customer_state", "customer_city")
     products = product_categories(tables["catalog_products"], tables["category_names"])
     item_cols = [c for c in items.columns if c != "order_id"]
-    joined = (
-        orders.join(items, "order_id", "left")
-        .join(totals, "order_id", "left")
-        .join(buyers, "customer_id", "left")
-        .join(products, "product_id", "left")
+    joined = join_products(
+        orders.join(buyers, "customer_id", "left")
+        .join(items, "order_id", "left")
+        .join(totals, "order_id", "left"),
+        products,
     )
     return joined.select(
         *orders.columns, *item_cols, "total_payment", "customer_state", "customer_city",
@@ -92,34 +156,47 @@ def null_nan_money(df: DataFrame, columns=("price", "freight_value")) -> DataFra
     return df.withColumns({c: nan_to_null(c) for c in columns if c in df.columns})
 
 
-def usable_row() -> Column:
-    """A joined row stays when it has a purchase time, a price and a kept status.
+def require_values(df: DataFrame, cols=("order_purchase_timestamp", "price")) -> DataFrame:
+    """Keep rows where every column in ``cols`` has a value.
 
     Written as ``isNotNull`` predicates (not ``dropna``) so the optimizer can
-    turn the item join into an inner join and push the status filter below it.
+    turn the item join into an inner join.
     """
-    return (
-        F.col("order_purchase_timestamp").isNotNull()
-        & F.col("price").isNotNull()
-        & F.col("order_status").isin(*KEPT_STATUSES)
-    )
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
 
 
-def with_revenue_and_calendar(df: DataFrame) -> DataFrame:
-    """``revenue`` = price + freight (missing freight as 0), plus purchase date and month."""
-    return df.withColumns(
-        {
-            "revenue": F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0.0)),
-            "order_date": F.to_date("order_purchase_timestamp"),
-            "year_month": F.date_format("order_purchase_timestamp", "yyyy-MM"),
-        }
-    )
+def keep_statuses(df: DataFrame, statuses=KEPT_STATUSES) -> DataFrame:
+    """Keep rows whose ``order_status`` is exactly one of ``statuses`` (null fails).
+
+    The predicate reaches the order scan as a pushed filter.
+    """
+    return df.where(F.col("order_status").isin(*statuses))
+
+
+def with_revenue(df: DataFrame) -> DataFrame:
+    """``revenue`` = price + freight, missing freight counting as 0 (freight itself stays null)."""
+    return df.withColumn("revenue", F.col("price") + F.coalesce(F.col("freight_value"), F.lit(0.0)))
+
+
+def with_calendar(df: DataFrame, ts: str = "order_purchase_timestamp") -> DataFrame:
+    """``order_date`` and ``year_month`` (``yyyy-MM``) of the purchase."""
+    return df.withColumns({"order_date": F.to_date(ts), "year_month": F.date_format(ts, "yyyy-MM")})
 
 
 def clean_fact(joined: DataFrame) -> DataFrame:
     """Parse, filter and derive: the fact rows without the price-outlier flag."""
-    parsed = null_nan_money(parse_order_timestamps(joined))
-    return with_revenue_and_calendar(parsed.where(usable_row())).select(*FACT_COLUMNS)
+    return (
+        joined.transform(parse_order_timestamps)
+        .transform(null_nan_money)
+        .transform(require_values)
+        .transform(keep_statuses)
+        .transform(with_revenue)
+        .transform(with_calendar)
+        .select(*FACT_COLUMNS)
+    )
 
 
 def build_clean_fact(tables: dict[str, DataFrame]) -> DataFrame:

@@ -93,6 +93,14 @@ def anomaly_features(fact: DataFrame, keep: tuple[str, ...] = ("order_id", "orde
     return fact.select(*keep, *[null_as_zero(c).alias(c) for c in ANOMALY_FEATURES])
 
 
+def combine_flags(flagged: DataFrame, flags=("iqr_price_flag", "iso_anomaly")) -> DataFrame:
+    """Add ``is_anomaly``: any of the (never null) detector flags."""
+    cond = F.lit(False)
+    for f in flags:
+        cond = cond | F.coalesce(F.col(f), F.lit(False))
+    return flagged.withColumn("is_anomaly", cond)
+
+
 def anomaly_rows(flagged: DataFrame) -> DataFrame:
     """Rows flagged by either detector, with the report columns; repeats kept."""
-    return flagged.where(F.col("iqr_price_flag") | F.col("iso_anomaly")).select(*ANOMALY_REPORT_COLUMNS)
+    return combine_flags(flagged).where(F.col("is_anomaly")).select(*ANOMALY_REPORT_COLUMNS)

@@ -70,18 +70,26 @@ def drop_incomplete_tail(monthly: DataFrame, ratio: float = 0.2, keys: Sequence[
     )
 
 
+def with_time_index(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``t``: the 0-based position of each month within its series."""
+    return monthly.withColumn("t", (F.row_number().over(_in_order(keys)) - 1).cast("bigint"))
+
+
+def with_lag_columns(monthly: DataFrame, lags: Sequence[int] = (1, 2, 3), keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``lag<n>``: the revenue ``n`` rows earlier (null where there is none)."""
+    w = _in_order(keys)
+    return monthly.withColumns({f"lag{n}": F.lag("revenue", n).over(w) for n in lags})
+
+
+def with_trailing_mean(monthly: DataFrame) -> DataFrame:
+    """Add ``rolling3``: the mean of the three previous revenues, null until all three exist."""
+    return monthly.withColumn("rolling3", (F.col("lag1") + F.col("lag2") + F.col("lag3")) / 3.0)
+
+
 def with_lags(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``t`` (0-based position), ``lag1..lag3`` and their mean ``rolling3``."""
-    w = _in_order(keys)
-    lagged = monthly.withColumns(
-        {
-            "t": (F.row_number().over(w) - 1).cast("bigint"),
-            "lag1": F.lag("revenue", 1).over(w),
-            "lag2": F.lag("revenue", 2).over(w),
-            "lag3": F.lag("revenue", 3).over(w),
-        }
-    )
-    return lagged.withColumn("rolling3", (F.col("lag1") + F.col("lag2") + F.col("lag3")) / 3.0)
+    indexed = with_time_index(monthly, keys)
+    return with_trailing_mean(with_lag_columns(indexed, (1, 2, 3), keys))
 
 
 def drop_warmup(lagged: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martlens.plans import fact_jobs, report_jobs, series_jobs
-from tests.conftest import write_tables
+from tests.conftest import canonical, write_tables
 from tests.fixtures import marketplace_tables
 
 
@@ -91,3 +91,24 @@ def test_null_keys_never_match_and_repeats_multiply(spark, tmp_path):
     assert fact.where(F.col("order_id") == "o1").count() == 2 * 3
     p9 = fact.where(F.col("product_id") == "p9").collect()
     assert len(p9) == 1 and p9[0]["product_category_name_english"] is None
+
+
+def test_hot_key_split_equals_plain_join(spark):
+    from martlens.operators.fact import left_join_split_hot
+
+    left = spark.createDataFrame(
+        [(i, "hot" if i % 3 else f"k{i}") for i in range(300)] + [(999, None)], "id int, product_id string"
+    )
+    right = spark.createDataFrame([("hot", "A"), ("k3", "B"), ("k3", "C"), ("zz", "D")], "product_id string, cat string")
+    plain = left.join(right, "product_id", "left")
+    split = left_join_split_hot(left, right, "product_id", min_rows=50)
+    assert canonical(split.collect()) == canonical(plain.collect())
+
+
+def test_fact_is_the_same_without_adaptive_skew_handling(spark, shop):
+    expected = canonical(fact_jobs.join_order_tables(spark, shop).collect())
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        assert canonical(fact_jobs.join_order_tables(spark, shop).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
