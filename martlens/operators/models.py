@@ -41,6 +41,15 @@ from martlens.operators.series import FEATURE_COLUMNS, holdout_split, series_wit
 MODEL_ORDER: tuple[str, ...] = ("LinearRegression", "RandomForest", "GradientBoostedTrees")
 MONEY_COLUMNS: tuple[str, ...] = ("lag1", "lag2", "lag3", "rolling3")
 
+# Training rows per partition. Tree learners run a few Spark jobs per level or
+# round, so tiny training sets go in one partition and large ones spread out.
+TRAIN_ROWS_PER_PARTITION = 500_000
+
+# Depth of forests fitted on many series together. A fully grown tree has
+# about one leaf per training row, and the fitted model lives on the driver,
+# so pooled forests are capped: at most trees * (2 ** (depth + 1) - 1) nodes.
+POOLED_FOREST_DEPTH = 10
+
 
 @dataclass(frozen=True)
 class ModelSpec:
@@ -64,11 +73,11 @@ def linear_model() -> ModelSpec:
     )
 
 
-def random_forest_model(trees: int = 100, seed: int = 42) -> ModelSpec:
+def random_forest_model(trees: int = 100, seed: int = 42, depth: int = 30) -> ModelSpec:
     return ModelSpec(
         "RandomForest",
         lambda: RandomForestRegressor(
-            featuresCol="features", labelCol="label", numTrees=trees, maxDepth=30,
+            featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
             featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
             minInstancesPerNode=1, maxBins=128, seed=seed,
         ),
@@ -90,9 +99,19 @@ def boosted_trees_model(rounds: int = 100, depth: int = 6, step: float = 0.3, se
 
 
 def default_models() -> list[ModelSpec]:
+    """The three regressors for one series (a few dozen monthly rows)."""
     return [linear_model(), random_forest_model(), boosted_trees_model()]
 
 
+def pooled_models() -> list[ModelSpec]:
+    """The three regressors for many series fitted together (bounded forest depth)."""
+    return [linear_model(), random_forest_model(depth=POOLED_FOREST_DEPTH), boosted_trees_model()]
+
+
+def models_for(keys: Sequence[str]) -> list[ModelSpec]:
+    return pooled_models() if keys else default_models()
+
+
 # ---------------------------------------------------------------- scaling
 
 
@@ -132,16 +151,17 @@ def scaled_features(rows: DataFrame, spec: ModelSpec, with_label: bool) -> DataF
 
 
 def _fit(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
-    data = scaled_features(rows, spec, with_label=True).select("features", "label")
-    if not keys:
-        # The global series has one row per month: a single partition avoids
-        # scheduling many empty tasks in each training iteration.
-        data = data.coalesce(1)
-    data = data.cache()
+    assembled = scaled_features(rows, spec, with_label=True).select("features", "label").cache()
     try:
-        return spec.make().fit(data)
+        parts = max(1, -(-assembled.count() // TRAIN_ROWS_PER_PARTITION))
+        data = assembled.repartition(parts).cache() if parts != assembled.rdd.getNumPartitions() else assembled
+        try:
+            return spec.make().fit(data)
+        finally:
+            if data is not assembled:
+                data.unpersist()
     finally:
-        data.unpersist()
+        assembled.unpersist()
 
 
 def fit_all(jobs: Sequence[tuple[ModelSpec, DataFrame]], keys: Sequence[str]) -> list:
@@ -195,7 +215,7 @@ def backtest(
 
     Columns: keys, model, year_month, actual, predicted, train_mean.
     """
-    models = list(models) if models is not None else default_models()
+    models = list(models) if models is not None else models_for(keys)
     frame = backtest_frame(features, keys, horizon, min_rows)
     scaled = with_series_scale(frame, keys, F.col("split") == "train").cache()
     train = scaled.where(F.col("split") == "train")
@@ -376,7 +396,7 @@ def forecast_series(
     revenue and type: one 'actual' row per feature row of a series that has
     metrics, then ``horizon`` 'forecast' rows.
     """
-    models = list(models) if models is not None else default_models()
+    models = list(models) if models is not None else models_for(keys)
     if metrics is None:
         metrics = compare_models(features, keys, models, horizon, min_rows)
     metrics = metrics.cache()
