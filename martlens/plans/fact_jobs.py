@@ -117,6 +117,10 @@ FROM fact
 )
 
 
+# Rows per written fact file (a few hundred MB of Parquet).
+FACT_ROWS_PER_FILE = 5_000_000
+
+
 @dataclass
 class FactBuild:
     """A stored fact table and the row counts of its build."""
@@ -151,7 +155,12 @@ def store_fact_table(
     try:
         threshold = quantile_threshold(clean, "price", outlier_quantile)
         flagged = clean.withColumn("price_outlier", above("price", threshold))
-        path = write_table(flagged, out_dir, "fact_orders", partition_by=["year_month"])
+        # Range-partition on (month, order) before the partitioned write: each
+        # task then holds one or two months, so a month becomes a few large
+        # files instead of one small file per task.
+        files = max(1, -(-seen_clean.get["rows"] // FACT_ROWS_PER_FILE))
+        laid_out = flagged.repartitionByRange(files, "year_month", "order_id")
+        path = write_table(laid_out, out_dir, "fact_orders", partition_by=["year_month"])
         stored = read_fact_table(spark, path)
         csv_path = None
         if csv_dir is not None:

@@ -7,19 +7,29 @@ stream checkpoints) go to the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared folder (``spark.checkpoint.dir``).
+
+    When the setting is missing and the whole application runs in one local
+    process (``local`` master), a fresh temporary folder on this machine is
+    used instead; on a cluster a missing setting is an error.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="martlens-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder all executors share"
     )
@@ -37,7 +47,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     repeat expensive work (Python scoring, wide joins). The copy is reliable:
     a lost executor does not force a recompute from the raw tables.
     """
-    shared_dir(df.sparkSession)  # fail early with a clear message
+    folder = shared_dir(df.sparkSession)
     if df.sparkSession.sparkContext.getCheckpointDir() is None:
-        df.sparkSession.sparkContext.setCheckpointDir(shared_dir(df.sparkSession))
+        df.sparkSession.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)
