@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions import month_after
 from martlens.operators.series import FEATURE_COLUMNS, holdout_split, series_with_enough_rows
+from martlens.session import cut_lineage
 
 MODEL_ORDER: tuple[str, ...] = ("LinearRegression", "RandomForest", "GradientBoostedTrees")
 MONEY_COLUMNS: tuple[str, ...] = ("lag1", "lag2", "lag3", "rolling3")
@@ -217,7 +218,7 @@ def backtest(
     """
     models = list(models) if models is not None else models_for(keys)
     frame = backtest_frame(features, keys, horizon, min_rows)
-    scaled = with_series_scale(frame, keys, F.col("split") == "train").cache()
+    scaled = cut_lineage(with_series_scale(frame, keys, F.col("split") == "train"))
     train = scaled.where(F.col("split") == "train")
     test = scaled.where(F.col("split") == "test")
     parts = []
@@ -399,8 +400,8 @@ def forecast_series(
     models = list(models) if models is not None else models_for(keys)
     if metrics is None:
         metrics = compare_models(features, keys, models, horizon, min_rows)
-    metrics = metrics.cache()
-    winners = best_models(metrics, keys).cache()
+    metrics = cut_lineage(metrics)
+    winners = cut_lineage(best_models(metrics, keys))
     chosen = [r["model"] for r in winners.select("model").distinct().collect()]
     by_name = {m.name: m for m in models}
     usable = series_with_enough_rows(features, keys, min_rows)
@@ -408,7 +409,7 @@ def forecast_series(
     for name in sorted(chosen, key=MODEL_ORDER.index):
         picked = winners.where(F.col("model") == name).select(*keys)
         series = usable.join(picked, list(keys), "left_semi") if keys else usable
-        plans.append((by_name[name], series, with_series_scale(series, keys).cache()))
+        plans.append((by_name[name], series, cut_lineage(with_series_scale(series, keys))))
     fitted = fit_all([(spec, scaled) for spec, _series, scaled in plans], keys)
     forecasts = []
     for (spec, series, scaled), model in zip(plans, fitted):

@@ -14,8 +14,7 @@ from martlens.sources.tables import read_table
 
 def ingest_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the nine raw tables into a fresh table store; report rows per table."""
-    report = ingest(spark, source_dir, work_path(spark, "store"))
-    return report.cache()
+    return ingest(spark, source_dir, work_path(spark, "store"))
 
 
 def csv_round_trip_reviews(spark: SparkSession, source_dir: str) -> DataFrame:

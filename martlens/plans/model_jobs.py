@@ -11,12 +11,12 @@ from martlens.operators import models as model_ops
 from martlens.operators import series as series_ops
 from martlens.plans.fact_jobs import clean_fact
 from martlens.plans.series_jobs import _features
-from martlens.session import work_path
+from martlens.session import cut_lineage, work_path
 from martlens.sources.csv import export_csv
 
 
 def _single_backtest(spark: SparkSession, source_dir: str, spec: model_ops.ModelSpec) -> DataFrame:
-    features = _features(spark, source_dir).cache()
+    features = cut_lineage(_features(spark, source_dir))
     preds = model_ops.backtest(features, (), [spec], min_rows=1)
     return preds.select("year_month", "actual", "predicted")
 
@@ -37,8 +37,8 @@ def boosted_trees_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, source_dir: str, keys: Sequence[str] = ()) -> DataFrame:
-    features = _features(spark, source_dir, keys).cache()
-    return model_ops.compare_models(features, keys).cache()
+    features = cut_lineage(_features(spark, source_dir, keys))
+    return cut_lineage(model_ops.compare_models(features, keys))
 
 
 def compare_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,8 +60,8 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refit_best_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winning model refitted on all feature months: its in-sample fit per month."""
-    features = _features(spark, source_dir).cache()
-    metrics = model_ops.compare_models(features).cache()
+    features = cut_lineage(_features(spark, source_dir))
+    metrics = cut_lineage(model_ops.compare_models(features))
     winner = model_ops.best_models(metrics).first()
     if winner is None:
         return spark.createDataFrame([], "model string, year_month string, revenue double, fitted double")
@@ -79,9 +79,8 @@ def forecast_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The forecast and the model metrics are exported as headed CSV.
     """
-    features = _features(spark, source_dir).cache()
+    features = cut_lineage(_features(spark, source_dir))
     forecast, metrics = model_ops.forecast_series(features)
-    forecast = forecast.cache()
     out = work_path(spark, "forecast")
     export_csv(forecast, f"{out}/forecast", single_file=True)
     export_csv(metrics, f"{out}/model_metrics", single_file=True)
@@ -95,7 +94,7 @@ def compare_models_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _keyed_forecast(spark: SparkSession, source_dir: str, key: str) -> DataFrame:
     fact = clean_fact(spark, source_dir).where(F.col(key).isNotNull())
-    features = series_ops.monthly_features(fact, [key]).cache()
+    features = cut_lineage(series_ops.monthly_features(fact, [key]))
     forecast, _metrics = model_ops.forecast_series(features, [key])
     return forecast
 

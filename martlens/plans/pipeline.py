@@ -22,7 +22,7 @@ from martlens.operators import series as series_ops
 from martlens.plans.anomaly_jobs import ANOMALY_REPORT_SCHEMA, run_detection
 from martlens.plans.common import FACT_INPUTS
 from martlens.plans.fact_jobs import FACT_SCHEMA, store_fact_table
-from martlens.session import work_path
+from martlens.session import cut_lineage, work_path
 from martlens.sources.csv import export_csv, read_csv
 from martlens.sources.ingest import ingest
 from martlens.sources.tables import load_tables
@@ -69,7 +69,7 @@ def run_pipeline(spark: SparkSession, source_dir: str, out_dir: str, fmt: str =
     run.stages.append(("anomalies", detection.csv_path, detection.flagged_rows, time.time() - start))
 
     start = time.time()
-    features = series_ops.monthly_features(build.fact).cache()
+    features = cut_lineage(series_ops.monthly_features(build.fact))
     forecast, metrics = model_ops.forecast_series(features)
     export_csv(forecast, f"{run.results_dir}/forecast", single_file=True)
     export_csv(metrics, f"{run.results_dir}/model_metrics", single_file=True)

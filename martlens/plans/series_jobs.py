@@ -12,6 +12,7 @@ from martlens.operators import reports as report_ops
 from martlens.operators import series as series_ops
 from martlens.plans.common import FACT_ROWS_CTE, sql_money_sum
 from martlens.plans.fact_jobs import clean_fact
+from martlens.session import cut_lineage
 
 # ------------------------------------------------------------------ roll-ups
 
@@ -304,11 +305,11 @@ def recursive_forecast_stub(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def actuals_and_forecast_stub(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actual feature months followed by the stand-in forecast months."""
-    features = _features(spark, source_dir).cache()
+    features = cut_lineage(_features(spark, source_dir))
     return report_ops.actuals_and_forecast(features, _stub_steps(features))
 
 
 def forecast_bridge_stub(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last actual month followed by the stand-in forecast months (chart data)."""
-    features = _features(spark, source_dir).cache()
+    features = cut_lineage(_features(spark, source_dir))
     return report_ops.forecast_bridge(report_ops.actuals_and_forecast(features, _stub_steps(features)))
