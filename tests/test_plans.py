@@ -37,3 +37,14 @@ def test_series_windows_run_on_monthly_rows(spark, mid_dir):
     plan = _plan(df)
     assert "Window" in plan and "customer_state" in plan
     assert df.where(F.col("t") < 3).count() == 0
+
+
+def test_forest_pool_is_a_per_task_top_k(spark, small_dir):
+    from martlens.operators import isolation_forest as forest_ops
+    from martlens.operators import outliers as outlier_ops
+
+    features = outlier_ops.anomaly_features(fact_jobs.clean_fact(spark, small_dir), keep=())
+    samples = forest_ops.forest_samples(features, outlier_ops.ANOMALY_FEATURES, 100, 256, 42)
+    plan = _plan(samples)
+    assert "TakeOrderedAndProject" in plan  # bounded top-k, not a global sort of all rows
+    assert samples.count() == 100 * 256 or samples.count() == 100 * min(256, features.count())
