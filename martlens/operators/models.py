@@ -151,7 +151,7 @@ def scaled_features(rows: DataFrame, spec: ModelSpec, with_label: bool) -> DataF
     return assembler.transform(prepared).drop(*exprs.keys() - {"label"})
 
 
-def _fit(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
+def fit_model(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
     assembled = scaled_features(rows, spec, with_label=True).select("features", "label").cache()
     try:
         parts = max(1, -(-assembled.count() // TRAIN_ROWS_PER_PARTITION))
@@ -173,12 +173,12 @@ def fit_all(jobs: Sequence[tuple[ModelSpec, DataFrame]], keys: Sequence[str]) ->
     cross-validation does with ``parallelism``).
     """
     if len(jobs) <= 1:
-        return [_fit(spec, rows, keys) for spec, rows in jobs]
+        return [fit_model(spec, rows, keys) for spec, rows in jobs]
     with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        return list(pool.map(lambda job: _fit(job[0], job[1], keys), jobs))
+        return list(pool.map(lambda job: fit_model(job[0], job[1], keys), jobs))
 
 
-def _predict(model, spec: ModelSpec, rows: DataFrame) -> DataFrame:
+def predict_revenue(model, spec: ModelSpec, rows: DataFrame) -> DataFrame:
     """Add ``prediction`` on the original scale (unclamped)."""
     assembled = scaled_features(rows, spec, with_label=False)
     raw_cols = rows.columns
@@ -225,7 +225,7 @@ def backtest(
     if train.limit(1).count() > 0:
         for spec, model in zip(models, fit_all([(m, train) for m in models], keys)):
             parts.append(
-                _predict(model, spec, test).select(
+                predict_revenue(model, spec, test).select(
                     *keys, F.lit(spec.name).alias("model"), "year_month",
                     F.col("revenue").alias("actual"), F.col("prediction").alias("predicted"),
                     "train_mean",
@@ -418,7 +418,7 @@ def forecast_series(
         state = state.join(scales, list(keys), "inner") if keys else state.withColumns(
             {"_s": F.lit(1.0), "_c": F.lit(1.0)}
         )
-        future = recursive_forecast(state, lambda df, m=model, s=spec: _predict(m, s, df), horizon)
+        future = recursive_forecast(state, lambda df, m=model, s=spec: predict_revenue(m, s, df), horizon)
         forecasts.append(future.select(*keys, "year_month", "revenue", F.lit("forecast").alias("type")))
     if keys:
         actual_series = usable.join(winners.select(*keys), list(keys), "left_semi")

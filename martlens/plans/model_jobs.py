@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from martlens.operators import models as model_ops
 from martlens.operators import series as series_ops
 from martlens.plans.fact_jobs import clean_fact
-from martlens.plans.series_jobs import _features
+from martlens.plans.series_jobs import feature_rows
 from martlens.session import cut_lineage, work_path
 from martlens.sources.csv import export_csv
 
 
 def _single_backtest(spark: SparkSession, source_dir: str, spec: model_ops.ModelSpec) -> DataFrame:
-    features = cut_lineage(_features(spark, source_dir))
+    features = cut_lineage(feature_rows(spark, source_dir))
     preds = model_ops.backtest(features, (), [spec], min_rows=1)
     return preds.select("year_month", "actual", "predicted")
 
@@ -37,7 +37,7 @@ def boosted_trees_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _metrics(spark: SparkSession, source_dir: str, keys: Sequence[str] = ()) -> DataFrame:
-    features = cut_lineage(_features(spark, source_dir, keys))
+    features = cut_lineage(feature_rows(spark, source_dir, keys))
     return cut_lineage(model_ops.compare_models(features, keys))
 
 
@@ -60,15 +60,15 @@ def model_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def refit_best_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """The winning model refitted on all feature months: its in-sample fit per month."""
-    features = cut_lineage(_features(spark, source_dir))
+    features = cut_lineage(feature_rows(spark, source_dir))
     metrics = cut_lineage(model_ops.compare_models(features))
     winner = model_ops.best_models(metrics).first()
     if winner is None:
         return spark.createDataFrame([], "model string, year_month string, revenue double, fitted double")
     spec = {m.name: m for m in model_ops.default_models()}[winner["model"]]
     scaled = model_ops.with_series_scale(features, ())
-    model = model_ops._fit(spec, scaled, ())
-    fitted = model_ops._predict(model, spec, scaled)
+    model = model_ops.fit_model(spec, scaled, ())
+    fitted = model_ops.predict_revenue(model, spec, scaled)
     return fitted.select(
         F.lit(spec.name).alias("model"), "year_month", "revenue", F.col("prediction").alias("fitted")
     )
@@ -79,7 +79,7 @@ def forecast_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The forecast and the model metrics are exported as headed CSV.
     """
-    features = cut_lineage(_features(spark, source_dir))
+    features = cut_lineage(feature_rows(spark, source_dir))
     forecast, metrics = model_ops.forecast_series(features)
     out = work_path(spark, "forecast")
     export_csv(forecast, f"{out}/forecast", single_file=True)

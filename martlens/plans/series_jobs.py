@@ -156,7 +156,8 @@ SELECT * FROM lagged WHERE lag3 IS NOT NULL
 )
 
 
-def _features(spark: SparkSession, source_dir: str, keys: Sequence[str] = ()) -> DataFrame:
+def feature_rows(spark: SparkSession, source_dir: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Lagged monthly feature rows per series of ``keys`` (rows with a null key left out)."""
     fact = clean_fact(spark, source_dir)
     for k in keys:
         fact = fact.where(F.col(k).isNotNull())
@@ -177,28 +178,28 @@ def series_lags(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def monthly_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lagged monthly feature rows of the global series."""
-    return _features(spark, source_dir)
+    return feature_rows(spark, source_dir)
 
 
 def monthly_features_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """The lagged monthly feature rows of every buyer state's own series."""
-    return _features(spark, source_dir, ["customer_state"])
+    return feature_rows(spark, source_dir, ["customer_state"])
 
 
 def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feature months with split 'train' or 'test' (the last three)."""
-    return series_ops.holdout_split(_features(spark, source_dir))
+    return series_ops.holdout_split(feature_rows(spark, source_dir))
 
 
 def baseline_mae(spark: SparkSession, source_dir: str) -> DataFrame:
     """Train/test sizes, training mean and the error of always predicting it."""
-    frame = model_ops.with_train_mean(series_ops.holdout_split(_features(spark, source_dir)))
+    frame = model_ops.with_train_mean(series_ops.holdout_split(feature_rows(spark, source_dir)))
     return model_ops.baseline_errors(frame)
 
 
 def score_lag1_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Backtest measures for the stand-in predictor 'revenue = lag1'."""
-    frame = model_ops.with_train_mean(series_ops.holdout_split(_features(spark, source_dir)))
+    frame = model_ops.with_train_mean(series_ops.holdout_split(feature_rows(spark, source_dir)))
     preds = frame.where(F.col("split") == "test").select(
         F.lit("lag1").alias("model"), "year_month", F.col("revenue").alias("actual"),
         F.col("lag1").alias("predicted"), "train_mean",
@@ -283,7 +284,7 @@ def _rolling3_predictor(df: DataFrame) -> DataFrame:
 
 def next_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feature row of the month after the last feature month."""
-    state = model_ops.forecast_state(_features(spark, source_dir))
+    state = model_ops.forecast_state(feature_rows(spark, source_dir))
     return model_ops.step_features(state).select(
         "year_month", "t", "lag1", "lag2", "lag3", "rolling3", "order_count"
     )
@@ -296,7 +297,7 @@ def _stub_steps(features: DataFrame) -> DataFrame:
 
 def recursive_forecast_stub(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three recursive steps with the stand-in predictor 'the step's rolling3'."""
-    steps = _stub_steps(_features(spark, source_dir))
+    steps = _stub_steps(feature_rows(spark, source_dir))
     return steps.select(
         F.col("step").cast("int").alias("step"), "year_month", "t", "lag1", "lag2", "lag3",
         "rolling3", "order_count", "revenue",
@@ -305,11 +306,11 @@ def recursive_forecast_stub(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def actuals_and_forecast_stub(spark: SparkSession, source_dir: str) -> DataFrame:
     """Actual feature months followed by the stand-in forecast months."""
-    features = cut_lineage(_features(spark, source_dir))
+    features = cut_lineage(feature_rows(spark, source_dir))
     return report_ops.actuals_and_forecast(features, _stub_steps(features))
 
 
 def forecast_bridge_stub(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last actual month followed by the stand-in forecast months (chart data)."""
-    features = cut_lineage(_features(spark, source_dir))
+    features = cut_lineage(feature_rows(spark, source_dir))
     return report_ops.forecast_bridge(report_ops.actuals_and_forecast(features, _stub_steps(features)))
