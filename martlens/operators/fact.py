@@ -122,7 +122,7 @@ def join_products(df: DataFrame, products: DataFrame) -> DataFrame:
     """
     if adaptive_skew_split(df.sparkSession):
         return df.join(products, "product_id", "left")
-    return left_join_split_hot(df, products, "product_id")
+    return left_join_split_hot(df, products, "product_id", min_rows=HOT_KEY_ROWS)
 
 
 def join_order_tables(tables: dict[str, DataFrame]) -> DataFrame:
