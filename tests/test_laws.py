@@ -141,3 +141,22 @@ def test_pipeline_results_and_views(spark, small_dir):
     k = report_jobs.kpis(spark, small_dir).first()
     assert cards["Total revenue"] == k["total_revenue"] and cards["Total orders"] == k["orders"]
     assert views["model_chart"].count() == 3
+
+
+def test_refit_uses_the_winner_on_all_feature_months(spark, small_dir, metrics):
+    refit = model_jobs.refit_best_model(spark, small_dir).collect()
+    winner = min(metrics, key=lambda m: (m["mae"], ["LinearRegression", "RandomForest", "GradientBoostedTrees"].index(m["model"])))
+    assert {r["model"] for r in refit} == {winner["model"]}
+    features = sorted((r["year_month"], r["revenue"]) for r in series_jobs.monthly_features(spark, small_dir).collect())
+    assert sorted((r["year_month"], r["revenue"]) for r in refit) == features
+    assert all(np.isfinite(r["fitted"]) for r in refit)
+
+
+def test_ingest_report_counts_every_raw_row(spark, small_dir):
+    from martlens.plans import io_jobs
+    from martlens.sources.tables import read_table
+
+    report = {r["table"]: (r["status"], r["rows"]) for r in io_jobs.ingest_raw_tables(spark, small_dir).collect()}
+    assert len(report) == 9
+    for table, (status, rows) in report.items():
+        assert status == "loaded" and rows == read_table(spark, small_dir, table).count()
