@@ -48,3 +48,13 @@ def test_forest_pool_is_a_per_task_top_k(spark, small_dir):
     plan = _plan(samples)
     assert "TakeOrderedAndProject" in plan  # bounded top-k, not a global sort of all rows
     assert samples.count() == 100 * 256 or samples.count() == 100 * min(256, features.count())
+
+
+def test_seller_rollup_pre_aggregates_before_shuffling(spark, mid_dir):
+    plan = _plan(series_jobs.monthly_revenue_by_seller(spark, mid_dir))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # The first shuffle spreads a hot seller's rows by order; only partial
+    # results are shuffled on (seller, month).
+    assert any("order_id" in line and "seller_id" in line for line in exchanges)
+    partial = [line for line in plan.splitlines() if "partial_sum" in line or "partial_count" in line]
+    assert partial
