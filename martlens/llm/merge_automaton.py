@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from martlens.llm.text import slices
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 

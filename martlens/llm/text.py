@@ -149,7 +149,7 @@ def read_texts(column: pa.Array, fold: np.ndarray | None = None) -> Texts:
     return Texts(data, offsets, starts, np.flatnonzero(last) + 1, np.searchsorted(starts, offsets))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows with about ``limit`` bytes of text; no row is split or dropped."""
     for batch in batches:
         sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), np.int64)
