@@ -10,9 +10,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
-
-from martlens.llm import benchmark_index, lsh_forest, merge_automaton, repeated_windows, robust_outliers
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martlens.llm import (
+    benchmark_index,
+    context_tree,
+    line_field,
+    longest_match,
+    lsh_forest,
+    merge_automaton,
+    recurrent_language,
+    repeated_windows,
+    robust_outliers,
+    site_style_tree,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -23,6 +35,41 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def fold(parts: int, part: int):
+    """A condition that holds out one of ``parts`` equal parts of all ids, by checksum."""
+
+    def held_out(ids: Column) -> Column:
+        return F.crc32(ids.cast("string")) % parts == part
+
+    return held_out
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = site_style_tree.extract_main_text(_table(spark, folder, "pages"))
+    return texts.select("page_id", "url", "text", "n_chars")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of greedy longest-match tokens of every document."""
+    return longest_match.count_tokens(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a context tree and by word frequencies."""
+    return context_tree.score_texts(_table(spark, folder, "documents"), fold(5, 1))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, predicted from its bytes."""
+    return recurrent_language.predict_languages(_table(spark, folder, "documents"), fold(4, 2))
+
+
+def line_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, judged line by line."""
+    return line_field.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), fold(5, 0))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules of their language and source."""
     return robust_outliers.judge_quality(_table(spark, folder, "documents"))
