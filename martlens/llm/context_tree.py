@@ -11,8 +11,8 @@ sign changed.
 The counts are gathered over all training texts by ordinary aggregations. Only
 contexts that hold at least one ``CAPACITY``-th of all training bytes enter the tree,
 so at most ``CAPACITY`` of each depth exist and the tree can be broadcast; what the
-others counted stays in the shorter context above them. Word counts are handled
-alike: the frequent ones are broadcast, the rest are joined.
+others counted stays in the shorter context above them. Of the word counts, those
+of at least one ``COMMON_WORDS``-th of all tokens are broadcast and the rest joined.
 
 Texts are read as lower-case words with one space between them and an end mark.
 Null texts and texts without words consist of the end mark. Rows without an id
@@ -33,8 +33,9 @@ from pyspark.sql.types import StructType
 from martlens.llm.tables import store
 from martlens.llm.text import LOWER, Texts, read_texts, slices
 
-DEPTH = 5
-CAPACITY = 1 << 20
+DEPTH = 6
+CAPACITY = 1 << 17
+COMMON_WORDS = 1 << 20
 END = 10  # the byte that closes every text, and the context before its first byte
 END_WORD = 0  # stands for the end mark among word hashes
 _HELD = 2_000_000
@@ -175,8 +176,9 @@ def fit_context_tree(grams: DataFrame, capacity: int = CAPACITY) -> ContextTree:
     levels = []
     for depth in range(DEPTH + 1):
         short = F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("key")
-        counted = grams.groupBy(short).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        levels.append(_table(counted, "key", "n"))
+        counted = grams.groupBy(short).agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("key", 8))
+        large = counted.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
+        levels.append(_table(counted.join(large, "context", "left_semi"), "key", "n"))
     return ContextTree.build(levels)
 
 
@@ -247,7 +249,7 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     )
     grams, words = count(byte_contexts, "byte-contexts"), count(word_keys, "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = _table(words.where(F.col("n") >= max(tokens / capacity, 1)), "key", "n")
+    common = _table(words.where(F.col("n") >= tokens / COMMON_WORDS), "key", "n")
     model = docs.sparkSession.sparkContext.broadcast((fit_context_tree(grams, capacity), *common))
 
     columns = "row long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>"
