@@ -23,13 +23,14 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("source_dir", help="folder with <table>.parquet (or .csv) raw tables")
     run.add_argument("out_dir", help="folder for the table store, fact table and results")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    run.add_argument("--file", action="append", default=[], metavar="TABLE=NAME", help="file name of one raw table")
     views = commands.add_parser("views", help="print the reporting views of a run's results")
     views.add_argument("results_dir")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("martlens").getOrCreate()
     if args.command == "run":
-        done = pipeline.run_pipeline(spark, args.source_dir, args.out_dir, fmt=args.format)
+        done = pipeline.run_pipeline(spark, args.source_dir, args.out_dir, fmt=args.format, manifest=dict(f.split("=", 1) for f in args.file))
         done.report(spark).show(truncate=False)
     else:
         for name, view in pipeline.dashboard_views(spark, args.results_dir).items():

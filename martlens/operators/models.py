@@ -30,7 +30,9 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,10 +48,15 @@ MONEY_COLUMNS: tuple[str, ...] = ("lag1", "lag2", "lag3", "rolling3")
 # round, so tiny training sets go in one partition and large ones spread out.
 TRAIN_ROWS_PER_PARTITION = 500_000
 
-# Depth of forests fitted on many series together. A fully grown tree has
-# about one leaf per training row, and the fitted model lives on the driver,
-# so pooled forests are capped: at most trees * (2 ** (depth + 1) - 1) nodes.
-POOLED_FOREST_DEPTH = 10
+# Split points that tree learners try per feature. A single series has fewer
+# rows, so there every value is tried; fits on many series together use
+# quantiles of the feature.
+MAX_BINS = 1024
+
+# Most rows that a fit on many series together learns from. A fully grown forest
+# has about one leaf per training row and lives on the driver. Beyond this size
+# the rows with the smallest content hashes are taken.
+POOLED_TRAINING_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -80,7 +87,7 @@ def random_forest_model(trees: int = 100, seed: int = 42, depth: int = 30) -> Mo
         lambda: RandomForestRegressor(
             featuresCol="features", labelCol="label", numTrees=trees, maxDepth=depth,
             featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0,
-            minInstancesPerNode=1, maxBins=128, seed=seed,
+            minInstancesPerNode=1, maxBins=MAX_BINS, seed=seed,
         ),
         FEATURE_COLUMNS,
         1,
@@ -92,7 +99,7 @@ def boosted_trees_model(rounds: int = 100, depth: int = 6, step: float = 0.3, se
         "GradientBoostedTrees",
         lambda: GBTRegressor(
             featuresCol="features", labelCol="label", maxIter=rounds, maxDepth=depth,
-            stepSize=step, lossType="squared", subsamplingRate=1.0, maxBins=128, seed=seed,
+            stepSize=step, lossType="squared", subsamplingRate=1.0, maxBins=MAX_BINS, seed=seed,
         ),
         FEATURE_COLUMNS,
         2,
@@ -100,19 +107,10 @@ def boosted_trees_model(rounds: int = 100, depth: int = 6, step: float = 0.3, se
 
 
 def default_models() -> list[ModelSpec]:
-    """The three regressors for one series (a few dozen monthly rows)."""
+    """The three regressors, for one series or many fitted together."""
     return [linear_model(), random_forest_model(), boosted_trees_model()]
 
 
-def pooled_models() -> list[ModelSpec]:
-    """The three regressors for many series fitted together (bounded forest depth)."""
-    return [linear_model(), random_forest_model(depth=POOLED_FOREST_DEPTH), boosted_trees_model()]
-
-
-def models_for(keys: Sequence[str]) -> list[ModelSpec]:
-    return pooled_models() if keys else default_models()
-
-
 # ---------------------------------------------------------------- scaling
 
 
@@ -151,10 +149,35 @@ def scaled_features(rows: DataFrame, spec: ModelSpec, with_label: bool) -> DataF
     return assembler.transform(prepared).drop(*exprs.keys() - {"label"})
 
 
+class MinimumNormModel:
+    """Least squares with too few rows for a unique fit: the one with the smallest coefficients.
+
+    Fitted on centred features, so the intercept is free. Holds at most one row
+    more than there are features.
+    """
+
+    def __init__(self, rows: Sequence) -> None:
+        x = np.array([r["features"].toArray() for r in rows])
+        y = np.array([r["label"] for r in rows])
+        self.weights = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0] if len(rows) else np.zeros(0)
+        self.constant = float(y.mean() - x.mean(0) @ self.weights) if len(rows) else 0.0
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        values = vector_to_array("features")
+        terms = (values[i] * float(w) for i, w in enumerate(self.weights))
+        return rows.withColumn("prediction", sum(terms, F.lit(self.constant)))
+
+
 def fit_model(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
     assembled = scaled_features(rows, spec, with_label=True).select("features", "label").cache()
     try:
-        parts = max(1, -(-assembled.count() // TRAIN_ROWS_PER_PARTITION))
+        size = assembled.count()
+        if spec.name == "LinearRegression" and size <= len(spec.features) + 1:
+            return MinimumNormModel(assembled.collect())
+        if keys and size > POOLED_TRAINING_ROWS:
+            order = F.xxhash64(F.col("features").cast("string"), "label")
+            return spec.make().fit(assembled.orderBy(order).limit(POOLED_TRAINING_ROWS))
+        parts = max(1, -(-size // TRAIN_ROWS_PER_PARTITION))
         data = assembled.repartition(parts).cache() if parts != assembled.rdd.getNumPartitions() else assembled
         try:
             return spec.make().fit(data)
@@ -216,7 +239,7 @@ def backtest(
 
     Columns: keys, model, year_month, actual, predicted, train_mean.
     """
-    models = list(models) if models is not None else models_for(keys)
+    models = list(models) if models is not None else default_models()
     frame = backtest_frame(features, keys, horizon, min_rows)
     scaled = cut_lineage(with_series_scale(frame, keys, F.col("split") == "train"))
     train = scaled.where(F.col("split") == "train")
@@ -291,7 +314,7 @@ def best_models(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return ranked.groupBy(*keys).agg(
         F.min_by("model", F.struct("mae", "_order")).alias("model"),
         F.min_by("mae", F.struct("mae", "_order")).alias("mae"),
-    )
+    ).where(F.col("model").isNotNull())
 
 
 def leaderboard(metrics: DataFrame) -> DataFrame:
@@ -319,7 +342,7 @@ def forecast_state(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         *keys, "last_month", "last_t",
         F.transform("_hist", lambda h: h["revenue"]).alias("revs"),
         F.transform("_hist", lambda h: h["order_count"]).alias("counts"),
-    )
+    ).where(F.col("last_month").isNotNull())
 
 
 def step_features(state: DataFrame) -> DataFrame:
@@ -397,7 +420,7 @@ def forecast_series(
     revenue and type: one 'actual' row per feature row of a series that has
     metrics, then ``horizon`` 'forecast' rows.
     """
-    models = list(models) if models is not None else models_for(keys)
+    models = list(models) if models is not None else default_models()
     if metrics is None:
         metrics = compare_models(features, keys, models, horizon, min_rows)
     metrics = cut_lineage(metrics)

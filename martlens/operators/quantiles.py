@@ -32,12 +32,13 @@ DEFAULT_ACCURACY = 10_000
 DEFAULT_EXACT_LIMIT = 1_000_000
 
 
-def _between(x: Column, lo: float | None, hi: float | None) -> Column:
+def _between(x: Column, lo: float | None, hi: float | None, inside: bool = False) -> Column:
+    """Values from ``lo`` to ``hi``; ``inside`` leaves out both ends."""
     cond = F.lit(True)
     if lo is not None:
-        cond = cond & (x >= F.lit(lo))
+        cond = cond & ((x > F.lit(lo)) if inside else (x >= F.lit(lo)))
     if hi is not None:
-        cond = cond & (x <= F.lit(hi))
+        cond = cond & ((x < F.lit(hi)) if inside else (x <= F.lit(hi)))
     return cond
 
 
@@ -62,19 +63,22 @@ def order_statistics(
     if not wanted:
         return {}
     exact_limit = max(exact_limit, 6 * accuracy)
-    # One bracket per wanted rank: (lo, hi, values below lo, values in [lo, hi]).
-    brackets = {r: (None, None, 0, n) for r in wanted}
+    # One bracket per wanted rank: (lo, hi, values before it, values in it, whether the ends are left out).
+    # A bracket with equal ends holds one value, however often it occurs, and is the answer.
+    brackets = {r: (None, None, 0, n, False) for r in wanted}
     xc = F.col("x")
-    while any(b[3] > exact_limit for b in brackets.values()):
-        wide = [r for r, b in brackets.items() if b[3] > exact_limit]
+    open_ranks = lambda: [
+        r for r, (lo, hi, _, size, _) in brackets.items() if size > exact_limit and (lo is None or lo != hi)
+    ]
+    while wide := open_ranks():
         probes = []
         for r in wide:
-            lo, hi, below, size = brackets[r]
+            lo, hi, below, size, inside = brackets[r]
             local = (r - below + 1) / size
             margin = 3.0 / accuracy
             probes.append(
                 F.percentile_approx(
-                    F.when(_between(xc, lo, hi), xc),
+                    F.when(_between(xc, lo, hi, inside), xc),
                     [max(0.0, local - margin), min(1.0, local + margin)],
                     accuracy,
                 )
@@ -82,17 +86,23 @@ def order_statistics(
         proposed = x.agg(*probes).first()
         counts = []
         for i, r in enumerate(wide):
-            new_lo, new_hi = proposed[i]
-            counts.append(F.count_if(xc < F.lit(new_lo)))
-            counts.append(F.count_if(_between(xc, new_lo, new_hi)))
+            for end in proposed[i]:
+                counts += [F.count_if(xc < F.lit(end)), F.count_if(xc <= F.lit(end))]
         measured = x.agg(*counts).first()
         progressed = False
         for i, r in enumerate(wide):
             new_lo, new_hi = proposed[i]
-            below, size = measured[2 * i], measured[2 * i + 1]
-            if below <= r < below + size and size < brackets[r][3]:
-                brackets[r] = (new_lo, new_hi, below, size)
-                progressed = True
+            before_lo, upto_lo, before_hi, upto_hi = measured[4 * i : 4 * i + 4]
+            for found in (
+                (new_lo, new_lo, before_lo, upto_lo - before_lo, False),
+                (new_lo, new_hi, upto_lo, before_hi - upto_lo, True),
+                (new_hi, new_hi, before_hi, upto_hi - before_hi, False),
+            ):
+                lo, hi, below, size, _ = found
+                if below <= r < below + size and (lo == hi or size < brackets[r][3]):
+                    brackets[r] = found
+                    progressed = True
+                    break
         if not progressed:
             accuracy *= 10
             exact_limit = max(exact_limit, 6 * accuracy)
@@ -102,18 +112,18 @@ def order_statistics(
 def _read_ranks(x: DataFrame, brackets: dict[int, tuple]) -> dict[int, float]:
     """Walk each (bounded) bracket in value order to read its rank."""
     groups: dict[tuple, list[int]] = {}
-    for r, (lo, hi, below, _size) in brackets.items():
-        groups.setdefault((lo, hi, below), []).append(r)
+    for r, (lo, hi, below, _size, inside) in brackets.items():
+        groups.setdefault((lo, hi, below, inside), []).append(r)
     keys = list(groups)
     xc = F.col("x")
-    tags = F.array(*[F.when(_between(xc, lo, hi), F.lit(i)) for i, (lo, hi, _b) in enumerate(keys)])
+    tags = F.array(*[F.when(_between(xc, lo, hi, inside), F.lit(i)) for i, (lo, hi, _b, inside) in enumerate(keys)])
     tagged = x.select(F.explode(tags).alias("g"), "x").where(F.col("g").isNotNull())
     counted = tagged.groupBy("g", "x").count()
     upto = Window.partitionBy("g").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
     walked = counted.withColumn("upto", F.sum("count").over(upto))
     hits = F.lit(False)
-    for i, (lo, hi, below) in enumerate(keys):
-        for r in groups[(lo, hi, below)]:
+    for i, (lo, hi, below, inside) in enumerate(keys):
+        for r in groups[(lo, hi, below, inside)]:
             k = r - below
             hits = hits | (
                 (F.col("g") == i) & (F.col("upto") - F.col("count") <= k) & (F.col("upto") > k)
@@ -121,8 +131,8 @@ def _read_ranks(x: DataFrame, brackets: dict[int, tuple]) -> dict[int, float]:
     found = walked.where(hits).select("g", "x", "count", "upto").collect()
     out: dict[int, float] = {}
     for row in found:
-        lo, hi, below = keys[row["g"]]
-        for r in groups[(lo, hi, below)]:
+        lo, hi, below, inside = keys[row["g"]]
+        for r in groups[(lo, hi, below, inside)]:
             k = r - below
             if row["upto"] - row["count"] <= k < row["upto"]:
                 out[r] = float(row["x"])

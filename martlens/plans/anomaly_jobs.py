@@ -209,16 +209,19 @@ ANOMALY_REPORT_SCHEMA = (
 )
 
 
+ITEM_KEY = ("order_id", "order_item_id")
+
+
 def fit_isolation_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forest's node table: 100 trees grown on 256-row samples, seed 42."""
-    features = outlier_ops.anomaly_features(clean_fact(spark, source_dir), keep=())
-    return forest_ops.grow_forest(features, outlier_ops.ANOMALY_FEATURES)
+    features = outlier_ops.anomaly_features(clean_fact(spark, source_dir), keep=ITEM_KEY)
+    return forest_ops.grow_forest(features, outlier_ops.ANOMALY_FEATURES, keys=ITEM_KEY)
 
 
 def _scored(fact: DataFrame, keep: list[str]) -> DataFrame:
     """Score ``fact`` rows with a forest fitted on them; the scored rows are materialised."""
-    features = outlier_ops.anomaly_features(fact, keep=())
-    model = forest_ops.fit_isolation_forest(features, outlier_ops.ANOMALY_FEATURES)
+    features = outlier_ops.anomaly_features(fact, keep=ITEM_KEY)
+    model = forest_ops.fit_isolation_forest(features, outlier_ops.ANOMALY_FEATURES, keys=ITEM_KEY)
     scored = forest_ops.score_rows(fact.select(*keep, *outlier_ops.ANOMALY_FEATURES), model)
     return cut_lineage(scored.select(*keep, *outlier_ops.ANOMALY_FEATURES, "anomaly_score"))
 
@@ -254,6 +257,7 @@ def run_detection(fact: DataFrame, csv_dir: str | None = None, k: float = 4.5) -
     are added as columns of the scored rows: no join back to the fact table.
     """
     keep = [c for c in outlier_ops.ANOMALY_REPORT_COLUMNS if c not in ("iqr_price_flag", "iso_anomaly")]
+    keep.append("order_item_id")
     base = fact.select(*keep).persist()
     fences = outlier_ops.iqr_fences(base, "price", k)
     scored = _scored(base, keep)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ from martlens.plans.common import FACT_INPUTS
 from martlens.plans.fact_jobs import FACT_SCHEMA, store_fact_table
 from martlens.session import cut_lineage, work_path
 from martlens.sources.csv import export_csv, read_csv
-from martlens.sources.ingest import ingest
+from martlens.sources.ingest import default_manifest, ingest
 from martlens.sources.tables import load_tables
 
 log = logging.getLogger(__name__)
@@ -49,12 +50,18 @@ class PipelineRun:
         )
 
 
-def run_pipeline(spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet") -> PipelineRun:
-    """Ingest, build the fact table, detect anomalies and forecast; write the four results."""
+def run_pipeline(
+    spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet", manifest: Mapping[str, str] | None = None
+) -> PipelineRun:
+    """Ingest, build the fact table, detect anomalies and forecast; write the four results.
+
+    ``manifest`` gives the file name of each raw table where it is not ``<table>.<fmt>``.
+    """
     run = PipelineRun(results_dir=f"{out_dir}/results", store_dir=f"{out_dir}/store")
 
     start = time.time()
-    loaded = ingest(spark, source_dir, run.store_dir, fmt=fmt).collect()
+    files = default_manifest(fmt) | dict(manifest or {})
+    loaded = ingest(spark, source_dir, run.store_dir, files, fmt).collect()
     run.stages.append(("ingest", run.store_dir, sum(r["rows"] or 0 for r in loaded), time.time() - start))
 
     start = time.time()

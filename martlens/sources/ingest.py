@@ -36,14 +36,15 @@ def default_manifest(fmt: str = "parquet") -> dict[str, str]:
 
 
 def read_source(spark: SparkSession, path: str, table: str, fmt: str) -> DataFrame:
-    """Read one raw file with its table's declared schema."""
+    """Read one raw file with its table's declared schema; columns beyond it are kept."""
     if fmt == "csv":
         df = read_csv(spark, path, raw_schema(table), multiline=table in MULTILINE_CSV_TABLES)
     else:
         df = spark.read.parquet(path)
         check_required(table, df.columns)
         types = {f.name: f.dataType for f in raw_schema(table)}
-        df = df.select(*[df[c].cast(types[c]).alias(c) for c in types if c in df.columns])
+        extra = [df[f"`{c}`"] for c in df.columns if c not in types]
+        df = df.select(*[df[c].cast(types[c]).alias(c) for c in types if c in df.columns], *extra)
     check_required(table, df.columns)
     return df
 

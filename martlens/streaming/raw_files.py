@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from martlens.sources.csv import csv_stream
 from martlens.sources.schemas import check_required, raw_schema
 
 
@@ -13,10 +14,9 @@ def raw_file_stream(spark: SparkSession, table: str, landing_dir: str, fmt: str
     """A file stream over ``landing_dir`` with the table's declared schema."""
     schema = raw_schema(table)
     check_required(table, schema.fieldNames())
-    reader = spark.readStream.schema(schema)
     if fmt == "csv":
-        reader = reader.options(header="true", quote='"', escape='"', multiLine="true")
-    return reader.format(fmt).load(landing_dir)
+        return csv_stream(spark, landing_dir, schema)
+    return spark.readStream.schema(schema).format(fmt).load(landing_dir)
 
 
 def start_raw_ingest(
