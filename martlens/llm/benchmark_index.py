@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martlens.llm.tables import store
 from martlens.llm.text import BARE, Texts, read_texts, slices, window_hashes
@@ -174,7 +175,8 @@ def find_leaks(
     spark = docs.sparkSession
     items = items.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("text IS NOT NULL")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text IS NOT NULL")
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, item long, score double, question_overlap double, answer_overlap double"
+    columns = StructType.fromDDL("item long, score double, question_overlap double, answer_overlap double")
+    schema = StructType([rows.schema["id"], *columns])
     shards = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS
 
     def against(shard: int) -> DataFrame:

@@ -26,6 +26,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructType
 
 from martlens.llm.tables import store
 from martlens.llm.text import count_between, read_texts, slices, window_hashes
@@ -162,7 +163,7 @@ def fit_groups(measured: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def squared_distance(x: pd.Series, own: pd.Series, overall: pd.Series) -> pd.Series:
     """Squared Mahalanobis distance of each point from its group; 0 without any group."""
     out = np.zeros(len(x))
@@ -200,9 +201,8 @@ def measure(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_c
         F.col(id_col).alias("id"), F.col(text_col).alias("text"),
         F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source"),
     )
-    kind = rows.schema["id"].dataType.simpleString()
-    counts = ", ".join(f"{c} long" for c in COUNTS)
-    return store(rows.mapInArrow(_measure, f"id {kind}, lang string, source string, {counts}, x array<double>"), "measured")
+    columns = StructType.fromDDL("lang string, source string, " + ", ".join(f"{c} long" for c in COUNTS) + ", x array<double>")
+    return store(rows.mapInArrow(_measure, StructType([rows.schema["id"], *columns])), "measured")
 
 
 def _with_verdict(measured: DataFrame, groups: DataFrame) -> DataFrame:
