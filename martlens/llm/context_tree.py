@@ -204,9 +204,9 @@ class _Scorer:
         return np.add.reduceat(self.values[at].astype(float)[where], bounds[:-1]) / np.log(10)
 
 
-def _score(model):
+def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = _Scorer(*model.value)
+        scorer = shared.value  # one per worker process, so later tasks find the contexts it has met
         for batch in slices(batches, "text"):
             words = read_texts(batch.column("text"), LOWER)
             keys, bounds = word_keys(words)
@@ -250,10 +250,10 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     grams, words = count(byte_contexts, "byte-contexts"), count(word_keys, "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = _table(words.where(F.col("n") >= tokens / COMMON_WORDS), "key", "n")
-    model = docs.sparkSession.sparkContext.broadcast((fit_context_tree(grams, capacity), *common))
+    scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(fit_context_tree(grams, capacity), *common))
 
     columns = "row long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>"
-    scored = store(rows.mapInArrow(_score(model), StructType([rows.schema["id"], *StructType.fromDDL(columns)])), "scores")
+    scored = store(rows.mapInArrow(_score(scorer), StructType([rows.schema["id"], *StructType.fromDDL(columns)])), "scores")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
     rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))
     copies = scored.groupBy("row").agg(F.count("*").alias("copies"))  # repeated rows count their rare words together
