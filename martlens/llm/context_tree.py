@@ -44,7 +44,9 @@ _HELD = 2_000_000
 def byte_contexts(words: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Every byte to predict with the ``DEPTH`` bytes before it, packed into one number.
 
-    The predicted byte is the lowest. Also returns where each text begins.
+    The predicted byte is the lowest and the byte just before it the highest, so
+    that sorted keys keep contexts with the same ending together. Also returns
+    where each text begins.
     """
     sizes = np.diff(words.words)
     starts, lengths = words.starts, words.ends - words.starts + 1
@@ -57,12 +59,30 @@ def byte_contexts(words: Texts) -> tuple[np.ndarray, np.ndarray]:
     bounds = first[words.words]
     stream = np.insert(stream, bounds[empty], END)
     bounds = bounds + np.r_[0, np.cumsum(sizes == 0)]
-    place = np.arange(len(stream)) - np.repeat(bounds[:-1], np.diff(bounds))
-    keys = stream.astype(np.int64)
+    packed = np.zeros((len(stream), 8), np.uint8)
+    packed[:, 0] = stream
     for back in range(1, DEPTH + 1):
-        before = np.r_[np.full(min(back, len(stream)), END, np.uint8), stream[:-back]]
-        keys |= np.where(place < back, END, before).astype(np.int64) << (8 * back)
-    return keys, bounds
+        packed[back:, DEPTH + 1 - back] = stream[:-back]
+    for place in range(DEPTH):  # contexts that reach back beyond the first byte of their text
+        packed[bounds[:-1][np.diff(bounds) > place] + place, 1 : DEPTH + 1 - place] = END
+    return packed.view("<i8").ravel(), bounds
+
+
+def at_depth(keys: np.ndarray, depth: int) -> np.ndarray:
+    """Packed keys with only the last ``depth`` bytes of their context."""
+    return keys >> 8 * (DEPTH + 1 - depth) << 8 | keys & 255
+
+
+def _paths(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The eight nodes that each packed byte passes in its context, and the bit that follows each."""
+    context, byte = keys >> 8 << 8, keys & 255
+    nodes = np.concatenate([context | 1 << k | byte >> 8 - k for k in range(8)])
+    return nodes, np.concatenate([byte >> 7 - k & 1 for k in range(8)])
+
+
+def _parents(nodes: np.ndarray) -> np.ndarray:
+    """The same nodes in the context that is one byte shorter."""
+    return nodes >> 16 << 8 | nodes & 255
 
 
 def word_keys(words: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -105,63 +125,79 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextTree:
-    """For each depth: sorted node keys, chance of a one, and the weight of stopping at the node.
+    """The chance of a one at every node, and the log probability of every byte seen in a context.
 
-    A node's key is its context followed by the bits of the byte so far, led by a 1.
+    A node's key is its context followed by the bits of the byte so far, led by
+    a 1. Its chance mixes the estimates of the node and of all shorter contexts,
+    each by the weight of stopping there, as the node is the longest known.
     """
 
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]]
+    nodes: list[tuple[np.ndarray, np.ndarray]]
+    bytes: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def build(cls, grams: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """``grams[d]``: packed (context of d bytes, next byte) and their counts."""
-        levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        """``grams[d]``: packed (context of d bytes, next byte), ascending, and their counts."""
+        levels: list[tuple[np.ndarray, ...]] = []
         below = None
         for depth in range(len(grams) - 1, -1, -1):
             keys, counts = grams[depth]
-            context, byte = keys >> 8, keys & 255
-            nodes = np.concatenate([context << 8 | 1 << k | byte >> 8 - k for k in range(8)])
-            bits = np.concatenate([byte >> 7 - k & 1 for k in range(8)])
-            nodes, where = np.unique(nodes, return_inverse=True)
+            paths, bits = _paths(keys)
+            nodes, where = np.unique(paths, return_inverse=True)
             count = np.tile(counts.astype(float), 8)
             ones, total = np.bincount(where, count * bits, len(nodes)), np.bincount(where, count, len(nodes))
             own = mixed = _log_estimate(total - ones, ones)
             if below is not None and len(below[0]):
                 lower, log_mixed, lower_ones, lower_total = below
-                parent = (lower >> 8) & ((1 << 8 * depth) - 1)
-                at = np.searchsorted(nodes, parent << 8 | lower & 255)
+                at = np.searchsorted(nodes, _parents(lower))
                 add = lambda x: np.bincount(at, x, len(nodes))
                 rest_ones, rest = ones - add(lower_ones), total - add(lower_total)
                 longer = add(log_mixed) + _log_estimate(np.maximum(rest - rest_ones, 0), np.maximum(rest_ones, 0))
                 mixed = np.logaddexp(own, longer) - np.log(2)
             stop = np.exp(np.minimum(own - mixed - np.log(2), 0)) if depth < len(grams) - 1 else np.ones(len(nodes))
-            levels.append((nodes, ((ones + 0.5) / (total + 1)).astype(np.float32), stop.astype(np.float32)))
+            levels.append((nodes, (ones + 0.5) / (total + 1), stop, where, bits))
             below = nodes, mixed, ones, total
-        return cls(levels[::-1])
+
+        tree = cls([], [])
+        for (keys, _), (nodes, one, stop, where, bits) in zip(grams, reversed(levels)):
+            mixed, rest = np.zeros(len(nodes)), np.ones(len(nodes))  # rest: the weight left for longer contexts
+            if tree.nodes:
+                at = np.searchsorted(above, _parents(nodes))
+                mixed, rest = above_mixed[at], above_rest[at]
+            above, above_mixed, above_rest = nodes, mixed + rest * stop * one, rest * (1 - stop)
+            chance = above_mixed + above_rest * one
+            tree.nodes.append((nodes, chance.astype(np.float32)))
+            logs = np.log(np.where(bits, chance[where], 1 - chance[where]))
+            tree.bytes.append((keys, logs.reshape(8, -1).sum(0).astype(np.float32)))
+        return tree
 
     def log_chance(self, keys: np.ndarray) -> np.ndarray:
         """Natural log probability of each packed byte after its context."""
-        total = np.zeros(len(keys))
-        byte = keys & 255
-        for k in range(8):
-            chance = np.full(len(keys), 0.5)
-            rest = np.ones(len(keys))  # the weight that is left for longer contexts
-            mixed = np.zeros(len(keys))
-            reached = np.arange(len(keys))
-            for depth, (nodes, one, stop) in enumerate(self.levels):
-                if not len(nodes):
-                    break
-                context = keys[reached] >> 8 & (1 << 8 * depth) - 1
-                wanted = context << 8 | 1 << k | byte[reached] >> 8 - k
+        out = np.full(len(keys), np.nan)
+        left = np.arange(len(keys))
+        for depth in range(len(self.bytes) - 1, -1, -1):
+            seen, logs = self.bytes[depth]
+            if len(seen):
+                wanted = at_depth(keys[left], depth)
+                at = np.searchsorted(seen, wanted)
+                here, before = np.minimum(at, len(seen) - 1), np.maximum(at - 1, 0)
+                found = seen[here] == wanted
+                out[left[found]] = logs[here[found]]
+                left = left[(seen[here] >> 8 != wanted >> 8) & (seen[before] >> 8 != wanted >> 8)]
+        new = np.flatnonzero(np.isnan(out))  # bytes that never followed their longest known context
+        paths, bits = _paths(keys[new])
+        chance = np.full(len(paths), 0.5)
+        left = np.arange(len(paths))
+        for depth in range(len(self.nodes) - 1, -1, -1):
+            nodes, chances = self.nodes[depth]
+            if len(nodes):
+                wanted = at_depth(paths[left], depth)
                 at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-                known = nodes[at] == wanted
-                reached, at = reached[known], at[known]
-                chance[reached] = one[at]
-                mixed[reached] += rest[reached] * stop[at] * one[at]
-                rest[reached] *= 1 - stop[at]
-            p = mixed + rest * chance  # contexts that were never seen stop at the last seen one
-            total += np.log(np.where(byte >> 7 - k & 1, p, 1 - p))
-        return total
+                found = nodes[at] == wanted
+                chance[left[found]] = chances[at[found]]
+                left = left[~found]
+        out[new] = np.log(np.where(bits, chance, 1 - chance)).reshape(8, -1).sum(0)
+        return out
 
 
 def _table(df: DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
@@ -175,38 +211,31 @@ def fit_context_tree(grams: DataFrame, capacity: int = CAPACITY) -> ContextTree:
     least = (grams.agg(F.sum("n")).first()[0] or 0) / capacity
     levels = []
     for depth in range(DEPTH + 1):
-        short = F.col("key").bitwiseAND((1 << 8 * (depth + 1)) - 1).alias("key")
+        context = F.shiftleft(F.shiftright("key", 8 * (DEPTH + 1 - depth)), 8)
+        short = context.bitwiseOR(F.col("key").bitwiseAND(255)).alias("key")
         counted = grams.groupBy(short).agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("key", 8))
         large = counted.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
         levels.append(_table(counted.join(large, "context", "left_semi"), "key", "n"))
     return ContextTree.build(levels)
 
 
+@dataclass
 class _Scorer:
-    """Looks up byte and word scores; remembers the contexts it has met."""
+    """What every task needs: the tree, and the sorted common words with their counts."""
 
-    def __init__(self, tree: ContextTree, words: np.ndarray, counts: np.ndarray) -> None:
-        self.tree, self.words, self.counts = tree, words, counts
-        self.keys, self.values = np.zeros(0, np.int64), np.zeros(0, np.float32)
+    tree: ContextTree
+    words: np.ndarray
+    counts: np.ndarray
 
     def text_scores(self, words: Texts) -> np.ndarray:
         keys, bounds = byte_contexts(words)
-        wanted, where = np.unique(keys, return_inverse=True)
-        at = np.searchsorted(self.keys, wanted)
-        new = wanted[np.append(self.keys, -1)[at] != wanted]
-        if len(new):
-            if len(self.keys) > _HELD:
-                self.keys, self.values, new = self.keys[:0], self.values[:0], wanted
-            spot = np.searchsorted(self.keys, new)
-            self.values = np.insert(self.values, spot, self.tree.log_chance(new))
-            self.keys = np.insert(self.keys, spot, new)
-            at = np.searchsorted(self.keys, wanted)
-        return np.add.reduceat(self.values[at].astype(float)[where], bounds[:-1]) / np.log(10)
+        distinct, where = np.unique(keys, return_inverse=True)
+        return np.add.reduceat(self.tree.log_chance(distinct)[where], bounds[:-1]) / np.log(10)
 
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value  # one per worker process, so later tasks find the contexts it has met
+        scorer = shared.value
         for batch in slices(batches, "text"):
             words = read_texts(batch.column("text"), LOWER)
             keys, bounds = word_keys(words)
