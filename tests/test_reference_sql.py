@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martlens.plans import anomaly_jobs, fact_jobs, io_jobs, report_jobs, series_jobs
+from martlens.plans import anomaly_jobs, fact_jobs, io_jobs, marketplace_jobs, report_jobs, series_jobs
 from tests.conftest import canonical, duck_rows
 
 CASES = {
@@ -46,6 +46,11 @@ CASES = {
     "monthly_features_by_state": (
         series_jobs.monthly_features_by_state, series_jobs.MONTHLY_FEATURES_BY_STATE_SQL),
     "baseline_mae": (series_jobs.baseline_mae, series_jobs.BASELINE_MAE_SQL),
+    "audit_raw_tables": (marketplace_jobs.audit_raw_tables, marketplace_jobs.AUDIT_RAW_TABLES_SQL),
+    "reconcile_payments": (marketplace_jobs.reconcile_payments, marketplace_jobs.RECONCILE_PAYMENTS_SQL),
+    "buyer_cohort_retention": (marketplace_jobs.buyer_cohort_retention, marketplace_jobs.BUYER_COHORT_RETENTION_SQL),
+    "seller_scorecard": (marketplace_jobs.seller_scorecard, marketplace_jobs.SELLER_SCORECARD_SQL),
+    "shipping_lanes": (marketplace_jobs.shipping_lanes, marketplace_jobs.SHIPPING_LANES_SQL),
 }
 
 
