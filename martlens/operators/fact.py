@@ -186,8 +186,8 @@ def with_calendar(df: DataFrame, ts: str = "order_purchase_timestamp") -> DataFr
     return df.withColumns({"order_date": F.to_date(ts), "year_month": F.date_format(ts, "yyyy-MM")})
 
 
-def clean_fact(joined: DataFrame) -> DataFrame:
-    """Parse, filter and derive: the fact rows without the price-outlier flag."""
+def clean_rows(joined: DataFrame) -> DataFrame:
+    """Parse, filter and derive on whichever of the joined columns are present."""
     return (
         joined.transform(parse_order_timestamps)
         .transform(null_nan_money)
@@ -195,10 +195,14 @@ def clean_fact(joined: DataFrame) -> DataFrame:
         .transform(keep_statuses)
         .transform(with_revenue)
         .transform(with_calendar)
-        .select(*FACT_COLUMNS)
     )
 
 
+def clean_fact(joined: DataFrame) -> DataFrame:
+    """The fact rows without the price-outlier flag."""
+    return clean_rows(joined).select(*FACT_COLUMNS)
+
+
 def build_clean_fact(tables: dict[str, DataFrame]) -> DataFrame:
     """Join and clean the raw tables (lazy; no price-outlier flag)."""
     return clean_fact(join_order_tables(tables))

@@ -63,13 +63,14 @@ UNION ALL SELECT 'feature_months', count(*) FROM features
 def row_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows at each stage: raw tables, joined, clean, months and feature months.
 
-    All counts are one-row aggregates unioned into a single job; the joined
-    rows are persisted for it because the clean rows are derived from them,
-    and released once the counts are in.
+    All counts are one-row aggregates unioned into a single job. The joined rows
+    are persisted for it, with only the columns that cleaning judges and the
+    monthly series needs, and released once the counts are in.
     """
     tables = load_tables(spark, source_dir, RAW_TABLES)
-    joined = fact_ops.join_order_tables(tables).persist()
-    clean = fact_ops.clean_fact(joined)
+    needed = ("order_id", "order_status", "order_purchase_timestamp", "price", "freight_value")
+    joined = fact_ops.join_order_tables(tables).select(*needed).persist()
+    clean = fact_ops.clean_rows(joined)
     monthly = series_ops.monthly_revenue(clean)
     features = series_ops.drop_warmup(series_ops.with_lags(series_ops.drop_incomplete_tail(monthly)))
     stages = [(name, tables[name]) for name in RAW_TABLES] + [

@@ -6,6 +6,6 @@
   order; a stream-stream join keeps both sides in state until they meet, the
   dimension tables join as static sides, and the fact rows are appended to a
   file sink.
-* ``rollups``: monthly revenue, distinct orders and the KPIs kept current
-  over the fact sink as complete-mode aggregates.
+* ``rollups``: totals per order and month written for every batch of the fact
+  sink; monthly revenue, distinct orders and the KPIs are read from them.
 """

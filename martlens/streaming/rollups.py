@@ -1,17 +1,12 @@
 """Monthly revenue, distinct orders and KPIs kept current over the fact sink.
 
-The fact sink is read as a file stream, so these run as their own restartable
-queries downstream of the fact stream. Structured Streaming allows one
-aggregation per query, so each figure family is two queries:
-
-* money and item counts: one complete-mode aggregate (revenue summed in whole
-  cents, so totals do not depend on arrival order);
-* distinct orders: streaming deduplication on the order key (state spread
-  over partitions by key, never one group), then a complete-mode count.
-
-Every micro-batch's complete result is written by ``foreachBatch`` to its own
-snapshot folder ``<out>/<name>/batch_id=<n>``; a replayed batch rewrites the
-same folder, so output is exactly once. Readers take the latest snapshot.
+The fact sink is read as a file stream, so this runs as its own restartable
+query downstream of the fact stream. Each micro-batch is summed to one row per
+order and month and written to its own folder ``<out>/batch_id=<n>``; a
+replayed batch rewrites the same folder, so every fact row counts exactly once.
+Readers add the batches up. Revenue, items and distinct orders thus always come
+from the same committed rows, whenever they are read, and the query holds no
+state that grows with the number of orders.
 """
 
 from __future__ import annotations
@@ -23,91 +18,52 @@ from pyspark.sql.streaming import StreamingQuery
 from martlens.functions import money_sum
 from martlens.streaming.fact_stream import fact_stream_schema
 
+ORDER_TOTALS_SCHEMA = "year_month string, order_id string, revenue double, items bigint, batch_id bigint"
 
-def fact_sink_stream(spark: SparkSession, fact_dir: str) -> DataFrame:
-    return spark.readStream.schema(fact_stream_schema()).parquet(fact_dir)
 
+def start_order_totals(
+    spark: SparkSession, fact_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start the query that writes each batch's totals per order and month to ``out_dir``."""
 
-def _snapshot_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
+        totals = batch.groupBy("year_month", "order_id").agg(
+            money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("items")
+        )
+        totals.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
-
-def _start_complete(agg: DataFrame, out_dir: str, checkpoint_dir: str, name: str, available_now: bool):
+    rows = spark.readStream.schema(fact_stream_schema()).parquet(fact_dir)
     writer = (
-        agg.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint_dir.rstrip('/')}/{name}")
-        .foreachBatch(_snapshot_writer(f"{out_dir.rstrip('/')}/{name}"))
+        rows.select("year_month", "order_id", "revenue")
+        .writeStream.option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(write)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.queryName(name).start()
-
+    return writer.queryName("order_totals").start()
 
-def latest_snapshot(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """The newest complete result written by a roll-up query."""
-    snaps = spark.read.parquet(f"{out_dir.rstrip('/')}/{name}")
-    last = snaps.agg(F.max("batch_id")).first()[0]
-    return snaps.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
-
-def start_monthly_revenue(
-    spark: SparkSession, fact_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Start the two monthly queries (revenue; distinct orders)."""
-    rows = fact_sink_stream(spark, fact_dir)
-    revenue = rows.groupBy("year_month").agg(money_sum("revenue").alias("revenue"))
-    orders = rows.select("year_month", "order_id").dropDuplicates(["year_month", "order_id"]).groupBy(
-        "year_month"
-    ).agg(F.count(F.lit(1)).alias("order_count"))
-    return [
-        _start_complete(revenue, out_dir, checkpoint_dir, "monthly_revenue", available_now),
-        _start_complete(orders, out_dir, checkpoint_dir, "monthly_orders", available_now),
-    ]
+def _order_totals(spark: SparkSession, out_dir: str, *keys: str) -> DataFrame:
+    """One row per order (and ``keys``) over all batches, as an order's rows may come in several."""
+    batches = spark.read.schema(ORDER_TOTALS_SCHEMA).parquet(out_dir)
+    return batches.groupBy(*keys, "order_id").agg(money_sum("revenue").alias("revenue"), F.sum("items").alias("items"))
 
 
 def read_monthly_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    """year_month, revenue, order_count from the latest snapshots."""
-    revenue = latest_snapshot(spark, out_dir, "monthly_revenue")
-    orders = latest_snapshot(spark, out_dir, "monthly_orders")
-    return revenue.join(orders, "year_month", "inner").select(
-        "year_month", "revenue", F.col("order_count").cast("bigint").alias("order_count")
+    """year_month, revenue and order_count of all rows that have arrived."""
+    return _order_totals(spark, out_dir, "year_month").groupBy("year_month").agg(
+        money_sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("order_count")
     )
 
 
-def start_kpis(
-    spark: SparkSession, fact_dir: str, out_dir: str, checkpoint_dir: str, available_now: bool = True
-) -> list[StreamingQuery]:
-    """Start the two KPI queries (revenue and items; distinct orders)."""
-    rows = fact_sink_stream(spark, fact_dir)
-    money = rows.groupBy(F.lit("ALL").alias("slice")).agg(
-        money_sum("revenue").alias("total_revenue"), F.count(F.lit(1)).alias("items")
-    )
-    orders = rows.select("order_id").dropDuplicates(["order_id"]).groupBy(F.lit("ALL").alias("slice")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    return [
-        _start_complete(money, out_dir, checkpoint_dir, "kpi_money", available_now),
-        _start_complete(orders, out_dir, checkpoint_dir, "kpi_orders", available_now),
-    ]
-
-
 def read_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The KPI row from the latest snapshots (zeros before any row arrived)."""
-    money = latest_snapshot(spark, out_dir, "kpi_money")
-    orders = latest_snapshot(spark, out_dir, "kpi_orders")
-    joined = money.join(orders, "slice", "full")
-    revenue = F.coalesce(F.col("total_revenue"), F.lit(None).cast("double"))
-    order_count = F.coalesce(F.col("orders"), F.lit(0)).cast("bigint")
-    items = F.coalesce(F.col("items"), F.lit(0)).cast("bigint")
-    return joined.select(
-        revenue.alias("total_revenue"), order_count.alias("orders"), items.alias("items"),
-        F.try_divide(revenue, order_count).alias("avg_order_value"),
-        F.try_divide(revenue, items).alias("avg_item_value"),
+    """The KPI row of all rows that have arrived."""
+    totals = _order_totals(spark, out_dir).agg(
+        money_sum("revenue").alias("total_revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("items"), F.lit(0)).alias("items"),
+    )
+    return totals.select(
+        "*",
+        F.try_divide("total_revenue", "orders").alias("avg_order_value"),
+        F.try_divide("total_revenue", "items").alias("avg_item_value"),
     )
-
-
-__all__ = [
-    "start_monthly_revenue", "read_monthly_revenue", "start_kpis", "read_kpis", "latest_snapshot",
-]

@@ -34,14 +34,18 @@ def test_fact_stream_handles_late_orders_and_restarts(spark, scratch):
 
     def run():
         fact_stream.start_fact_stream(spark, orders_dir, items_dir, dims, sink, ck).awaitTermination()
-        for q in rollups.start_monthly_revenue(spark, sink, out, ck_roll) + rollups.start_kpis(spark, sink, out, ck_roll):
-            q.awaitTermination()
+        rollups.start_order_totals(spark, sink, out, ck_roll).awaitTermination()
 
     # Items arrive first; their orders land later, the last ones after a restart.
     _land(spark, ITEMS[:4], "order_items", items_dir, "w1")
     run()
     _land(spark, ORDERS[:3], "purchase_orders", orders_dir, "w2")
     run()
+    # Between two updates, months and KPIs agree with the rows in the sink.
+    arrived = spark.read.schema(fact_stream.fact_stream_schema()).parquet(sink)
+    so_far = rollups.read_monthly_revenue(spark, out).collect()
+    assert sum(r["order_count"] for r in so_far) == arrived.select("order_id").distinct().count() > 0
+    assert rollups.read_kpis(spark, out).first()["items"] == arrived.count()
     _land(spark, ITEMS[4:], "order_items", items_dir, "w3")
     _land(spark, ORDERS[3:] + ORDERS[:1], "purchase_orders", orders_dir, "w4")  # o1 sent twice
     run()
