@@ -152,6 +152,7 @@ def fit_groups(measured: DataFrame) -> DataFrame:
     blocks = (
         points.join(sizes, ["lang", "source"])
         .withColumn("block", block)
+        .repartition("lang", "source", "block")  # else the join's partitioning keeps a large group in one task
         .groupBy("lang", "source", "block")
         .applyInPandas(_bulk_moments, schema)
     )
