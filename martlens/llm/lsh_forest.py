@@ -6,7 +6,10 @@ a region. The depth of the comparison adapts to the region: in a region of a
 few sets, their neighbours in sorted order cover it; in a crowded one, sorting
 by further hashes brings the longest common prefixes together, and every member
 also meets the region's most central sets. Candidates are confirmed on the full
-sets, and components are built from confirmed links only.
+sets, and components are built from confirmed links only. Where a crowded region
+then still holds several components, the sets outside the largest one look for
+links to other components by their rarest shingles: similar sets always share
+one, so this misses no link.
 
 Rules: A-Z is lower-cased; a word is a run without white space; texts with fewer
 words than a shingle count as one shingle; null texts and texts without words
@@ -21,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.llm.components import connected_components
@@ -31,6 +34,7 @@ from martlens.llm.text import LOWER, mix, read_texts, slices, window_hashes
 ORDERS = 24
 NEIGHBOURS = 3
 HUBS = 4
+BLOCK_ROWS = 10_000
 _HASHES = np.random.default_rng(7).integers(1, 2**63, (ORDERS * 4, 2), np.uint64) | np.uint64(1)
 
 
@@ -129,13 +133,21 @@ def _sets(size: int):
     return sets
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of set ids that one of the orders brings together."""
+def _crowded_regions(sets: DataFrame) -> DataFrame:
+    """Every set with the next hashes of each order in which it shares its region with another."""
     rows = sets.select(
         "id", "n", F.posexplode("heads").alias("tree", "head"), F.concat("heads", "heads").alias("all")
-    ).select("id", "n", F.col("tree").cast("long").alias("tree"), "head", F.expr("all[tree + 1]").alias("deeper"), F.expr("all[tree + 2]").alias("deepest"))
+    ).selectExpr("id", "n", "CAST(tree AS long) tree", "head", "all[tree + 1] deeper", "all[tree + 2] deepest")
     regions = rows.groupBy("tree", "head").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = store(rows.join(regions, ["tree", "head"]), "regions")
+    return rows.join(regions, ["tree", "head"])
+
+
+def _similar_size(percent: int) -> str:
+    return f"100 * least(na, nb) >= {percent} * greatest(na, nb)"
+
+
+def _candidates(crowded: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of set ids that one of the orders brings together."""
     central = crowded.groupBy("id").agg(F.sum("size").alias("weight"))
     hubs = (
         crowded.select("id", "n", "tree", "head")
@@ -152,12 +164,81 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     )
     return (
         stars.union(near)
-        .where(f"a <> b AND 100 * least(na, nb) >= {percent} * greatest(na, nb)")
+        .where(f"a <> b AND {_similar_size(percent)}")
         .selectExpr("least(a, b) a", "greatest(a, b) b")
         .distinct()
     )
 
 
+def _mixed_regions(crowded: DataFrame, components: DataFrame) -> DataFrame:
+    """The sets (id, component, stray) of crowded regions with several components.
+
+    A stray is outside the largest component of such a region. Regions no larger
+    than a neighbourhood were compared whole, so they are left out.
+    """
+    rows = (
+        crowded.where(f"size > {NEIGHBOURS + 1}")
+        .select("tree", "head", "id")
+        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .withColumn("component", F.coalesce("component", "id"))
+    )
+    parts = rows.groupBy("tree", "head", "component").agg(F.count("*").alias("members"))
+    mixed = parts.groupBy("tree", "head").agg(
+        F.max(F.struct("members", "component")).alias("main"), F.count("*").alias("parts")
+    )
+    mixed = mixed.where("parts > 1").selectExpr("tree", "head", "main.component main")
+    rows = rows.join(mixed, ["tree", "head"])
+    return rows.groupBy("id", "component").agg(F.max(F.expr("component <> main")).alias("stray"))
+
+
+def _across_components(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of a stray and a set of another component that share a rare shingle.
+
+    Two sets with a similarity of p percent share at least p percent of each, so
+    the rarest shingles of each, one more than the rest of it, have one in common.
+    From the first of these on, both sets must also have enough shingles left to be
+    similar. Common shingles are dealt into blocks, each a join key of its own.
+    """
+    shingles = sets.join(mixed, "id").select(
+        "id", "component", "stray", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")
+    )
+    found = shingles.groupBy("shingle").agg(F.count("*").alias("found"))
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("found", "shingle"))
+    rare = shingles.join(found, "shingle").withColumn("rank", rank)
+    rare = rare.where(f"found > 1 AND 100 * (rank - 1) <= {100 - percent} * n")
+    rare = store(rare.withColumn("blocks", F.expr(f"CAST(ceil(found / {BLOCK_ROWS}) AS int)")), "rare-shingles")
+    strays = rare.where("stray").selectExpr(
+        "shingle", "explode(sequence(0, blocks - 1)) block", "id a", "n na", "n - rank + 1 la", "component ca"
+    )
+    others = rare.selectExpr(
+        "shingle", "pmod(hash(id), blocks) block", "id b", "n nb", "n - rank + 1 lb", "component cb", "stray sb"
+    )
+    return (
+        strays.join(others, ["shingle", "block"])
+        .where("ca <> cb AND (a < b OR NOT sb)")
+        .where(f"100 * least(la, lb) >= {percent} * (na + nb - least(la, lb))")
+        .selectExpr("least(a, b) a", "greatest(a, b) b")
+        .distinct()
+    )
+
+
+def _shingles_of(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    sets = texts.join(ids, "id").mapInArrow(_sets(size), "id long, shingles array<long>")
+    return store(sets.dropDuplicates(["id"]), "sets")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    shared = F.size(F.array_intersect("x", "y"))
+    return (
+        pairs.join(sets.selectExpr("id a", "shingles x"), "a")
+        .join(sets.selectExpr("id b", "shingles y"), "b")
+        .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("total"))
+        .where(f"100 * shared >= {percent} * (total - shared)")
+        .select("a", "b")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -174,19 +255,16 @@ def near_duplicates(
     key = ["n", "set1", "set2"]
     classes = described.where("n > 0 AND id IS NOT NULL").groupBy(*key).agg(F.min(F.struct("id", "heads")).alias("first"))
     classes = store(classes.select(*key, "first.*"), "classes")
-    pairs = store(_candidates(classes, percent), "candidates")
+    crowded = store(_crowded_regions(classes), "regions")
+    pairs = store(_candidates(crowded, percent), "candidates")
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = texts.join(ends, "id").mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
-    sets = store(sets.dropDuplicates(["id"]), "sets")
-    shared = F.size(F.array_intersect("x", "y"))
-    links = (
-        pairs.join(sets.selectExpr("id a", "shingles x"), "a")
-        .join(sets.selectExpr("id b", "shingles y"), "b")
-        .select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("total"))
-        .where(f"100 * shared >= {percent} * (total - shared)")
-        .select("a", "b")
+    components = connected_components(_confirmed(pairs, _shingles_of(ends, texts, shingle_words), percent))
+    mixed = store(_mixed_regions(crowded, components), "mixed-regions")
+    sets = _shingles_of(mixed.select("id"), texts, shingle_words)
+    missed = store(_across_components(mixed, sets, percent), "across-components")
+    components = connected_components(
+        components.selectExpr("node a", "component b").union(_confirmed(missed, sets, percent))
     )
-    components = connected_components(links)
     groups = classes.select(*key, F.col("id").alias("node")).join(components, "node", "left")
     groups = groups.select(*key, F.coalesce("component", "node").alias("group"))
     return (
