@@ -222,11 +222,6 @@ def _across_components(mixed: DataFrame, sets: DataFrame, percent: int) -> DataF
     )
 
 
-def _shingles_of(ids: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    sets = texts.join(ids, "id").mapInArrow(_sets(size), "id long, shingles array<long>")
-    return store(sets.dropDuplicates(["id"]), "sets")
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     shared = F.size(F.array_intersect("x", "y"))
@@ -257,10 +252,11 @@ def near_duplicates(
     classes = store(classes.select(*key, "first.*"), "classes")
     crowded = store(_crowded_regions(classes), "regions")
     pairs = store(_candidates(crowded, percent), "candidates")
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    components = connected_components(_confirmed(pairs, _shingles_of(ends, texts, shingle_words), percent))
+    sets = texts.join(crowded.select("id").distinct(), "id")
+    sets = sets.mapInArrow(_sets(shingle_words), "id long, shingles array<long>")
+    sets = store(sets.dropDuplicates(["id"]), "sets")
+    components = connected_components(_confirmed(pairs, sets, percent))
     mixed = store(_mixed_regions(crowded, components), "mixed-regions")
-    sets = _shingles_of(mixed.select("id"), texts, shingle_words)
     missed = store(_across_components(mixed, sets, percent), "across-components")
     components = connected_components(
         components.selectExpr("node a", "component b").union(_confirmed(missed, sets, percent))
