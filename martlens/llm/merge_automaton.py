@@ -151,15 +151,23 @@ class MergeAutomaton:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; special tokens written out in it are recognised."""
-        if "<|" in text and self._splitter.search(text):
-            found = self._splitter.search(text)
-            return [*self.encode(text[: found.start()]), self.special[found[0]], *self.encode(text[found.end() :])]
+        ids: list[int] = []
+        start = 0
+        if "<|" in text:
+            for found in self._splitter.finditer(text):
+                self._encode_plain(text[start : found.start()], ids)
+                ids.append(self.special[found[0]])
+                start = found.end()
+        self._encode_plain(text[start:], ids)
+        return ids
+
+    def _encode_plain(self, text: str, ids: list[int]) -> None:
+        """Append the token ids of a text without special tokens."""
         if not text.isascii():
             text = unicodedata.normalize("NFC", text)
-        known, ids = self.known, []
+        known = self.known
         for word in _WHITE.split(text):
             ids += known.get(word) or self.encode_word(word)
-        return ids
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs, with a space between them."""
