@@ -8,7 +8,8 @@ of two half-overlapping segments' length, and every passage is a query: blocks
 whose summed maxima stay below the threshold are skipped, the others are searched
 by WAND, and all segments above the threshold are retrieved. An item counts as
 leaked when enough of its question (all sentences but the last) and of its
-answer (the last one) stands in the document, by runs of ``RUN`` words.
+answer (the last one) stands in the document, by runs of ``RUN`` words; a shorter
+question or answer must stand there as a whole.
 
 The index is built and broadcast in shards of bounded text, each of which is run
 against all documents, so the benchmark may be of any size. Letter case
@@ -51,9 +52,16 @@ def question_and_answer(text: str) -> tuple[str, str]:
 
 
 def _runs(words: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of every run of ``RUN`` words and the text each belongs to; shorter texts are one run."""
+    """Hashes of every run of ``RUN`` words and the text each belongs to (ascending); shorter texts are one run."""
+    length = np.diff(words.words)
     first = words.windows(RUN)
-    return window_hashes(hashes, first, RUN), words.row[first]
+    runs, row = [window_hashes(hashes, first, RUN)], [words.row[first]]
+    for size in range(1, RUN):
+        short = np.flatnonzero(length == size)
+        runs.append(window_hashes(hashes, words.words[short], size))
+        row.append(short)
+    order = np.argsort(np.concatenate(row), kind="stable")
+    return np.concatenate(runs)[order], np.concatenate(row)[order]
 
 
 def _plain_words(texts: pa.Array) -> Texts:
@@ -85,11 +93,12 @@ class ItemIndex:
         self.width = max(1, -(-len(self.item) // BLOCKS))
         self.most = np.zeros((len(self.vocabulary), BLOCKS), np.float32)
         np.maximum.at(self.most, (self.term, self.segment // self.width), self.share)
-        self.parts = []
+        self.parts = []  # for question and answer: each item's runs and the number of words in a run
         for k in (0, 1):
             part = _plain_words(pa.array([question_and_answer(t)[k] for _, t in items], pa.string()))
             runs, row = _runs(part, part.hashes())
-            self.parts.append([np.unique(runs[a:b]) for a, b in zip(*_bounds(row, len(items)))])
+            sizes = np.minimum(np.diff(part.words), RUN).tolist()
+            self.parts.append([(np.unique(runs[a:b]), size) for a, b, size in zip(*_bounds(row, len(items)), sizes)])
 
     def search(self, terms: np.ndarray, block: int) -> dict[int, float]:
         """All segments of a block whose score for the query ``terms`` reaches the threshold (WAND)."""
@@ -153,8 +162,9 @@ class ItemIndex:
         out = []
         for (text, item), score in best.items():
             a, b = words.words[text], words.words[text + 1]
-            runs = window_hashes(hashes[a:b], np.arange(max(b - a - RUN + 1, 0)), RUN)
-            question, answer = (np.isin(p[item], runs).mean() if len(p[item]) else 1.0 for p in self.parts)
+            parts = [p[item] for p in self.parts]
+            runs = {n: window_hashes(hashes[a:b], np.arange(max(b - a - n + 1, 0)), n) for n in {n for _, n in parts if n}}
+            question, answer = (np.isin(wanted, runs[n]).mean() if n else 1.0 for wanted, n in parts)
             if min(question, answer) >= OVERLAP:
                 out.append((text, item, score, float(question), float(answer)))
         return out
