@@ -8,11 +8,13 @@ level up, which weighs all depths by how well they code the training texts. The
 score of a text is the logarithm of its probability, its code length with the
 sign changed.
 
-The counts are gathered over all training texts by ordinary aggregations. Only
-contexts that hold at least one ``CAPACITY``-th of all training bytes enter the tree,
-so at most ``CAPACITY`` of each depth exist and the tree can be broadcast; what the
-others counted stays in the shorter context above them. Of the word counts, those
-of at least one ``COMMON_WORDS``-th of all tokens are broadcast and the rest joined.
+Every context of the training texts is in the tree, however rare, so the tree grows
+with them. It is split by the last ``SPLIT`` bytes of the context: a task holds all
+longer contexts of its share, and only the shorter ones, whose number has a fixed
+bound, are held as a whole. Bytes that make up at least one ``COMMON_BYTES``-th of the
+training texts together with their context are scored from a broadcast table, and all
+others are sent to the task that holds their context. Likewise, word counts of at
+least one ``COMMON_WORDS``-th of all tokens are broadcast and the rest joined.
 
 Texts are read as lower-case words with one space between them and an end mark.
 Null texts and texts without words consist of the end mark. Rows without an id
@@ -34,12 +36,16 @@ from martlens.llm.tables import store
 from martlens.llm.text import LOWER, Texts, read_texts, slices
 
 DEPTH = 6
-CAPACITY = 1 << 17
+SPLIT = 3
+SHARE = 1 << 18  # distinct contexts with their next byte in one task, on average
+COMMON_BYTES = 1 << 24
 COMMON_WORDS = 1 << 20
 END = 10  # the byte that closes every text, and the context before its first byte
 END_WORD = 0  # stands for the end mark among word hashes
 _HELD = 2_000_000
 
+Counts = tuple[np.ndarray, np.ndarray]  # ascending keys and how often each occurs
+
 
 def byte_contexts(words: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Every byte to predict with the ``DEPTH`` bytes before it, packed into one number.
@@ -123,6 +129,43 @@ def _log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1.0)
 
 
+def _levels(keys: np.ndarray, counts: np.ndarray, number: int) -> list[Counts]:
+    """The counts of packed contexts and of the ``number - 1`` next shorter ones, shortest first."""
+    order = np.argsort(keys)
+    grams = [(keys[order], counts[order])]
+    while len(grams) < number:
+        short, where = np.unique(_parents(grams[0][0]), return_inverse=True)
+        grams.insert(0, (short, np.bincount(where, grams[0][1], len(short))))
+    return grams
+
+
+def _rise(grams: list[Counts], below: tuple | None = None) -> tuple[list[tuple], tuple]:
+    """Weigh every node against its longer contexts, from the deepest level up.
+
+    ``below`` is the level under the last one: its nodes, their mixed log
+    probabilities, ones and totals. Also returns the same of the first level.
+    """
+    levels: list[tuple] = []
+    for keys, counts in reversed(grams):
+        paths, bits = _paths(keys)
+        nodes, where = np.unique(paths, return_inverse=True)
+        count = np.tile(counts.astype(float), 8)
+        ones, total = np.bincount(where, count * bits, len(nodes)), np.bincount(where, count, len(nodes))
+        own = mixed = _log_estimate(total - ones, ones)
+        stop = np.ones(len(nodes))
+        if below is not None:
+            lower, log_mixed, lower_ones, lower_total = below
+            at = np.searchsorted(nodes, _parents(lower))
+            add = lambda x: np.bincount(at, x, len(nodes))
+            rest_ones, rest = ones - add(lower_ones), total - add(lower_total)
+            longer = add(log_mixed) + _log_estimate(np.maximum(rest - rest_ones, 0), np.maximum(rest_ones, 0))
+            mixed = np.logaddexp(own, longer) - np.log(2)
+            stop = np.exp(np.minimum(own - mixed - np.log(2), 0))
+        levels.append((nodes, (ones + 0.5) / (total + 1), stop, where, bits))
+        below = nodes, mixed, ones, total
+    return levels[::-1], below
+
+
 @dataclass
 class ContextTree:
     """The chance of a one at every node, and the log probability of every byte seen in a context.
@@ -136,40 +179,29 @@ class ContextTree:
     bytes: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def build(cls, grams: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
+    def build(cls, grams: list[Counts]) -> ContextTree:
         """``grams[d]``: packed (context of d bytes, next byte), ascending, and their counts."""
-        levels: list[tuple[np.ndarray, ...]] = []
-        below = None
-        for depth in range(len(grams) - 1, -1, -1):
-            keys, counts = grams[depth]
-            paths, bits = _paths(keys)
-            nodes, where = np.unique(paths, return_inverse=True)
-            count = np.tile(counts.astype(float), 8)
-            ones, total = np.bincount(where, count * bits, len(nodes)), np.bincount(where, count, len(nodes))
-            own = mixed = _log_estimate(total - ones, ones)
-            if below is not None and len(below[0]):
-                lower, log_mixed, lower_ones, lower_total = below
-                at = np.searchsorted(nodes, _parents(lower))
-                add = lambda x: np.bincount(at, x, len(nodes))
-                rest_ones, rest = ones - add(lower_ones), total - add(lower_total)
-                longer = add(log_mixed) + _log_estimate(np.maximum(rest - rest_ones, 0), np.maximum(rest_ones, 0))
-                mixed = np.logaddexp(own, longer) - np.log(2)
-            stop = np.exp(np.minimum(own - mixed - np.log(2), 0)) if depth < len(grams) - 1 else np.ones(len(nodes))
-            levels.append((nodes, (ones + 0.5) / (total + 1), stop, where, bits))
-            below = nodes, mixed, ones, total
+        return cls.descend(grams, _rise(grams)[0])[0]
+
+    @classmethod
+    def descend(cls, grams: list[Counts], levels: list[tuple], above: tuple | None = None) -> tuple[ContextTree, tuple]:
+        """Mix the estimates of weighed ``levels`` from the shortest context on.
 
+        ``above`` is the level before them: its nodes, the chance mixed so far and
+        the weight left for longer contexts. Also returns the same of the last level.
+        """
         tree = cls([], [])
-        for (keys, _), (nodes, one, stop, where, bits) in zip(grams, reversed(levels)):
-            mixed, rest = np.zeros(len(nodes)), np.ones(len(nodes))  # rest: the weight left for longer contexts
-            if tree.nodes:
-                at = np.searchsorted(above, _parents(nodes))
-                mixed, rest = above_mixed[at], above_rest[at]
-            above, above_mixed, above_rest = nodes, mixed + rest * stop * one, rest * (1 - stop)
-            chance = above_mixed + above_rest * one
+        for (keys, _), (nodes, one, stop, where, bits) in zip(grams, levels):
+            mixed, rest = np.zeros(len(nodes)), np.ones(len(nodes))
+            if above is not None:
+                at = np.searchsorted(above[0], _parents(nodes))
+                mixed, rest = above[1][at], above[2][at]
+            above = nodes, mixed + rest * stop * one, rest * (1 - stop)
+            chance = above[1] + above[2] * one
             tree.nodes.append((nodes, chance.astype(np.float32)))
             logs = np.log(np.where(bits, chance[where], 1 - chance[where]))
             tree.bytes.append((keys, logs.reshape(8, -1).sum(0).astype(np.float32)))
-        return tree
+        return tree, above
 
     def log_chance(self, keys: np.ndarray) -> np.ndarray:
         """Natural log probability of each packed byte after its context."""
@@ -206,60 +238,129 @@ def _table(df: DataFrame, *columns: str) -> tuple[np.ndarray, ...]:
     return tuple(rows.column(c).to_numpy()[order] for c in columns)
 
 
-def fit_context_tree(grams: DataFrame, capacity: int = CAPACITY) -> ContextTree:
-    """Build the tree from counts of packed contexts (key, n)."""
-    least = (grams.agg(F.sum("n")).first()[0] or 0) / capacity
-    levels = []
-    for depth in range(DEPTH + 1):
-        context = F.shiftleft(F.shiftright("key", 8 * (DEPTH + 1 - depth)), 8)
-        short = context.bitwiseOR(F.col("key").bitwiseAND(255)).alias("key")
-        counted = grams.groupBy(short).agg(F.sum("n").alias("n")).withColumn("context", F.shiftright("key", 8))
-        large = counted.groupBy("context").agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        levels.append(_table(counted.join(large, "context", "left_semi"), "key", "n"))
-    return ContextTree.build(levels)
+@dataclass
+class ShortContexts:
+    """The tree of all contexts shorter than ``SPLIT`` bytes, to which tasks add their longer ones."""
+
+    tree: ContextTree
+    last: tuple
+
+    def extended(self, keys: np.ndarray, counts: np.ndarray) -> ContextTree:
+        """The tree with all longer contexts of some endings, given by their counts at full depth."""
+        grams = _levels(keys, counts, DEPTH + 1 - SPLIT)
+        longer, _ = ContextTree.descend(grams, _rise(grams)[0], self.last)
+        return ContextTree(self.tree.nodes + longer.nodes, self.tree.bytes + longer.bytes)
+
+
+def _deal(rows: DataFrame, shares: int) -> DataFrame:
+    """Bring all contexts with the same last ``SPLIT`` bytes into one partition."""
+    return rows.repartition(shares, F.shiftright("key", 8 * (DEPTH + 1 - SPLIT)))
+
+
+def _counts(batches: list[pa.RecordBatch]) -> Counts:
+    if not batches:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    rows = pa.Table.from_batches(batches)
+    return rows.column("key").to_numpy(), rows.column("n").to_numpy()
+
+
+def _weigh_longer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What the shorter contexts need to know of the longer ones of this partition."""
+    _, first = _rise(_levels(*_counts(list(batches)), DEPTH + 1 - SPLIT))
+    yield pa.RecordBatch.from_arrays([*map(pa.array, first)], ["node", "mixed", "ones", "total"])
+
+
+def fit_short_contexts(grams: DataFrame, shares: int) -> ShortContexts:
+    """Build the upper part of the tree from counts of packed contexts (key, n)."""
+    longer = _deal(grams, shares).mapInArrow(_weigh_longer, "node long, mixed double, ones double, total double")
+    below = _table(longer, "node", "mixed", "ones", "total")
+    context = F.shiftleft(F.shiftright("key", 8 * (DEPTH + 2 - SPLIT)), 8)
+    short = grams.groupBy(context.bitwiseOR(F.col("key").bitwiseAND(255)).alias("key")).agg(F.sum("n").alias("n"))
+    levels = _levels(*_table(short, "key", "n"), SPLIT)
+    return ShortContexts(*ContextTree.descend(levels, _rise(levels, below)[0]))
+
+
+def _score_common(short, least: float):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The log probability of every byte that was seen at least ``least`` times in its context."""
+        keys, counts = _counts(list(batches))
+        common = keys[counts >= least]
+        logs = short.value.extended(keys, counts).log_chance(common)
+        yield pa.RecordBatch.from_arrays([pa.array(common), pa.array(logs.astype(np.float32))], ["key", "log"])
+
+    return score
+
+
+def _score_rare(short):
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums of log probabilities by text. The counts of the partition's contexts come first, with no text."""
+        held: list[pa.RecordBatch] = []
+        tree = None
+        for batch in batches:
+            known = batch.num_rows - batch.column("n").null_count
+            if known:
+                held.append(batch.slice(0, known))
+            if known == batch.num_rows:
+                continue
+            if tree is None:
+                tree = short.value.extended(*_counts(held))
+            asked = batch.slice(known)
+            keys, where = np.unique(asked.column("key").to_numpy(), return_inverse=True)
+            rows, owner = np.unique(asked.column("row").to_numpy(), return_inverse=True)
+            sums = np.bincount(owner, tree.log_chance(keys)[where], len(rows))
+            yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(sums)], ["row", "log"])
+
+    return score
 
 
 @dataclass
-class _Scorer:
-    """What every task needs: the tree, and the sorted common words with their counts."""
+class _Common:
+    """Ascending keys that are frequent enough for every task to hold, with a value each."""
 
-    tree: ContextTree
-    words: np.ndarray
-    counts: np.ndarray
+    keys: np.ndarray
+    values: np.ndarray
 
-    def text_scores(self, words: Texts) -> np.ndarray:
-        keys, bounds = byte_contexts(words)
-        distinct, where = np.unique(keys, return_inverse=True)
-        return np.add.reduceat(self.tree.log_chance(distinct)[where], bounds[:-1]) / np.log(10)
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are held, and their values or else 0."""
+        if not len(self.keys):
+            return np.zeros(len(keys), bool), np.zeros(len(keys))
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        found = self.keys[at] == keys
+        return found, np.where(found, self.values[at], 0.0).astype(float)
+
+
+def _lists(keys: np.ndarray, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The chosen keys of each text."""
+    return pa.ListArray.from_arrays(np.r_[0, np.cumsum(chosen)][bounds].astype(np.int32), pa.array(keys[chosen]))
 
 
 def _score(shared):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = shared.value
+        common_words, common_bytes = shared.value
         for batch in slices(batches, "text"):
             words = read_texts(batch.column("text"), LOWER)
             keys, bounds = word_keys(words)
-            at = np.minimum(np.searchsorted(scorer.words, keys), max(len(scorer.words) - 1, 0))
-            found = scorer.words[at] == keys if len(scorer.words) else np.zeros(len(keys), bool)
-            logs = np.where(found, np.log10(scorer.counts[at] + 0.5), 0.0) if len(scorer.words) else np.zeros(len(keys))
-            rare = pa.array(keys[~found])
-            ends = np.r_[0, np.cumsum(~found)][bounds].astype(np.int32)
+            found, logs = common_words.find(keys)
+            contexts, ends = byte_contexts(words)
+            distinct, where = np.unique(contexts, return_inverse=True)
+            scored, chances = common_bytes.find(distinct)
             yield pa.RecordBatch.from_arrays(
                 [
                     *(batch.column(c) for c in ("id", "row", "held_out")),
                     pa.array(np.diff(bounds)),
                     pa.array(np.add.reduceat(found.astype(np.int64), bounds[:-1])),
                     pa.array(np.add.reduceat(logs, bounds[:-1])),
-                    pa.array(scorer.text_scores(words)),
-                    pa.ListArray.from_arrays(ends, rare),
+                    pa.array(np.add.reduceat(chances[where], ends[:-1])),
+                    _lists(keys, ~found, bounds),
+                    _lists(contexts, ~scored[where], ends),
                 ],
-                ["id", "row", "held_out", "n_tokens", "known", "logs", "score", "rare"],
+                ["id", "row", "held_out", "n_tokens", "known", "logs", "score", "rare", "rare_bytes"],
             )
 
     return score
 
 
-def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text", capacity: int = CAPACITY) -> DataFrame:
+def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every text with a context tree, beside a word-frequency model as a baseline.
 
     ``held_out`` turns an id column into a condition for the rows to learn nothing from.
@@ -278,17 +379,32 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
     )
     grams, words = count(byte_contexts, "byte-contexts"), count(word_keys, "word-counts")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = _table(words.where(F.col("n") >= tokens / COMMON_WORDS), "key", "n")
-    scorer = docs.sparkSession.sparkContext.broadcast(_Scorer(fit_context_tree(grams, capacity), *common))
-
-    columns = "row long, held_out boolean, n_tokens long, known long, logs double, score double, rare array<long>"
-    scored = store(rows.mapInArrow(_score(scorer), StructType([rows.schema["id"], *StructType.fromDDL(columns)])), "scores")
+    common_words, counts = _table(words.where(F.col("n") >= tokens / COMMON_WORDS), "key", "n")
+
+    share = docs.sparkSession.sparkContext.broadcast
+    contexts, size = grams.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    shares = 1 + contexts // SHARE
+    short = share(fit_short_contexts(grams, shares))
+    common_bytes = _deal(grams, shares).mapInArrow(_score_common(short, size / COMMON_BYTES), "key long, log float")
+    common = share((_Common(common_words, np.log10(counts + 0.5)), _Common(*_table(common_bytes, "key", "log"))))
+
+    columns = (
+        "row long, held_out boolean, n_tokens long, known long, logs double, score double, "
+        "rare array<long>, rare_bytes array<long>"
+    )
+    scored = store(rows.mapInArrow(_score(common), StructType([rows.schema["id"], *StructType.fromDDL(columns)])), "scores")
+    asked = scored.select(F.explode("rare_bytes").alias("key"), F.lit(None).cast("long").alias("n"), "row")
+    asked = _deal(grams.select("key", "n", F.lit(None).cast("long").alias("row")).union(asked), shares)
+    rare_bytes = asked.sortWithinPartitions(F.col("n").isNull()).mapInArrow(_score_rare(short), "row long, log double")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key", "left")
-    rare = rare.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("more_logs"))
-    copies = scored.groupBy("row").agg(F.count("*").alias("copies"))  # repeated rows count their rare words together
+    rare = rare.select(
+        "row", F.col("n").isNotNull().cast("long").alias("more"), F.log10(F.coalesce("n", F.lit(0)) + 0.5).alias("logs"), F.lit(0.0).alias("log")
+    ).union(rare_bytes.select("row", F.lit(0).cast("long"), F.lit(0.0), "log"))
+    rare = rare.groupBy("row").agg(F.sum("more").alias("more"), F.sum("logs").alias("more_logs"), F.sum("log").alias("more_score"))
+    copies = scored.groupBy("row").agg(F.count("*").alias("copies"))  # repeated rows count their rare keys together
     none = F.lit(0)
     return (
-        scored.drop("rare")
+        scored.drop("rare", "rare_bytes")
         .join(rare.join(copies, "row"), "row", "left")
         .select(
             F.col("id").alias(id_col),
@@ -301,6 +417,6 @@ def score_texts(docs: DataFrame, held_out, id_col: str = "doc_id", text_col: str
                 + F.coalesce(F.col("more_logs") / F.col("copies"), none)
                 - F.col("n_tokens") * float(np.log10(tokens + 0.5 * (distinct + 1)))
             ).alias("base_score"),
-            "score",
+            ((F.col("score") + F.coalesce(F.col("more_score") / F.col("copies"), none)) / float(np.log(10))).alias("score"),
         )
     )
