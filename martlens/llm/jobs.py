@@ -1,8 +1,8 @@
 """One job per text operator, applied to the whole tables of a folder.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id,
-url, html), ``labels`` (doc_id, quality) and ``benchmark`` (item_id, text), each as
-``<name>.parquet``. Tokenizer files are read from the folder that the environment
+url, html), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and
+``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Tokenizer files are read from the folder that the environment
 variable TOKENIZER_DIR names.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martlens.llm import (
     benchmark_index,
     context_tree,
+    lattice_neighbours,
     line_field,
     longest_match,
     lsh_forest,
@@ -24,6 +25,7 @@ from martlens.llm import (
     repeated_windows,
     robust_outliers,
     site_style_tree,
+    subvector_clusters,
 )
 
 
@@ -93,3 +95,13 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats passages of earlier ones, and a digest of the rest."""
     return repeated_windows.removal_digests(_table(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of all vectors, with distances and digests of their centroids."""
+    return subvector_clusters.cluster_vectors(_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors grouped by near-equal direction (cosine 0.95)."""
+    return lattice_neighbours.near_vectors(_table(spark, folder, "embeddings"))
