@@ -38,13 +38,23 @@ def count_words(docs: DataFrame, text_col: str, min_letters: int, min_count: int
 
 
 def _blocks(words: DataFrame) -> DataFrame:
-    """Words of equal length in rows of at most about BLOCK_WORDS words."""
+    """Words of equal length in rows of at most BLOCK_WORDS words, named by their first word."""
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length, held = 0, []
+        for batch in batches:
+            for word in batch.column("word").to_pylist():
+                if held and (len(word) != length or len(held) >= min(BLOCK_WORDS, 1 + BLOCK_LETTERS // length)):
+                    yield pa.RecordBatch.from_pydict({"length": [length], "block": held[:1], "words": [held]})
+                    held = []
+                length = len(word)
+                held.append(word)
+        if held:
+            yield pa.RecordBatch.from_pydict({"length": [length], "block": held[:1], "words": [held]})
+
     words = words.select("word", F.length("word").alias("length"))
-    per_block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_WORDS), F.lit(BLOCK_LETTERS) / F.col("length")))
-    sizes = words.groupBy("length").agg(F.count("*").alias("size"))
-    sizes = sizes.select("length", F.ceil(F.col("size") / per_block).alias("blocks"))
-    dealt = words.join(sizes, "length").withColumn("block", F.expr("pmod(xxhash64(word), blocks)"))
-    return dealt.groupBy("length", "block").agg(F.collect_list("word").alias("words"))
+    words = words.repartitionByRange("length", "word").sortWithinPartitions("length", "word").select("word")
+    return words.mapInArrow(gather, "length long, block string, words array<string>")
 
 
 def _letters(words: pa.Array) -> np.ndarray:
@@ -53,9 +63,24 @@ def _letters(words: pa.Array) -> np.ndarray:
     return np.frombuffer(text, np.uint8).reshape(len(words), -1)
 
 
-def _letter_counts(letters: np.ndarray) -> np.ndarray:
-    size = np.arange(len(letters))[:, None] * 256 + letters
-    return np.bincount(size.ravel(), minlength=len(letters) * 256).reshape(-1, 256).astype(np.float64)
+def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The squared distance of the letter counts of every word of ``a`` to those of every word of ``b``.
+
+    |x|^2 + |y|^2 - 2xy is a single product of the counts with their squares beside them.
+    Single precision holds all whole numbers up to 2**24, which is enough for words of 2,000 letters.
+    """
+
+    def counts(letters: np.ndarray) -> np.ndarray:
+        at = np.arange(len(letters))[:, None] * 256 + letters
+        return np.bincount(at.ravel(), minlength=len(letters) * 256).reshape(-1, 256)
+
+    x, y = counts(a), counts(b)
+    used = x.any(axis=0) | y.any(axis=0)
+    x, y = x[:, used], y[:, used]
+    exact = np.float32 if b.shape[1] <= 2000 else np.float64
+    left = np.hstack([x, (x * x).sum(axis=1, keepdims=True), np.ones((len(x), 1), int)]).astype(exact)
+    right = np.hstack([-2 * y, np.ones((len(y), 1), int), (y * y).sum(axis=1, keepdims=True)]).astype(exact)
+    return left @ right.T
 
 
 def one_edit_apart(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -74,11 +99,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             first, second = (batch.column(c)[i].values for c in ("words", "others"))
             a, b = _letters(first), _letters(second)
-            x, y = _letter_counts(a), _letter_counts(b)
-            used = x.any(axis=0) | y.any(axis=0)
-            x, y = x[:, used], y[:, used]
-            distance = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1) - 2 * (x @ y.T)
-            p, q = np.nonzero(distance == (2 if a.shape[1] == b.shape[1] else 1))
+            reach = 2 if a.shape[1] == b.shape[1] else 1
+            p, q = np.divmod(np.flatnonzero(squared_distances(a, b) == reach), len(b))
             near = one_edit_apart(a[p], b[q])
             p, q = first.take(pa.array(p[near])), second.take(pa.array(q[near]))
             yield pa.RecordBatch.from_arrays([p, q], ["word", "near"])
