@@ -1,7 +1,9 @@
-"""Command line: run the whole pipeline, or show the reporting views of a run.
+"""Command line: run the whole pipeline or one of its stages, or show the reporting views of a run.
 
-    python -m martlens run <source_dir> <out_dir>     # ingest, fact, anomalies, forecast
-    python -m martlens views <out_dir>/results        # KPI cards, charts, top categories
+    python -m martlens run <source_dir> <out_dir>                     # all four stages
+    python -m martlens stage ingest <out_dir> --source <source_dir>   # raw files into the store
+    python -m martlens stage clean <out_dir>                          # or anomaly, forecast
+    python -m martlens views <out_dir>/results                        # KPI cards, charts, top categories
 
 The Spark session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); ``spark.checkpoint.dir`` should name a shared folder.
@@ -22,16 +24,24 @@ def main(argv: list[str] | None = None) -> None:
     run = commands.add_parser("run", help="ingest, build the fact table, flag anomalies, forecast")
     run.add_argument("source_dir", help="folder with <table>.parquet (or .csv) raw tables")
     run.add_argument("out_dir", help="folder for the table store, fact table and results")
-    run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    run.add_argument("--file", action="append", default=[], metavar="TABLE=NAME", help="file name of one raw table")
+    stage = commands.add_parser("stage", help="run one stage on what earlier ones stored")
+    stage.add_argument("stage", choices=list(pipeline.STAGE_INPUTS))
+    stage.add_argument("out_dir", help="folder of an earlier run")
+    stage.add_argument("--source", dest="source_dir", help="folder of the raw tables (ingest only)")
+    for command in (run, stage):
+        command.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+        command.add_argument("--file", action="append", default=[], metavar="TABLE=NAME", help="file name of one raw table")
     views = commands.add_parser("views", help="print the reporting views of a run's results")
     views.add_argument("results_dir")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName("martlens").getOrCreate()
+    files = dict(f.split("=", 1) for f in getattr(args, "file", ()))
     if args.command == "run":
-        done = pipeline.run_pipeline(spark, args.source_dir, args.out_dir, fmt=args.format, manifest=dict(f.split("=", 1) for f in args.file))
+        done = pipeline.run_pipeline(spark, args.source_dir, args.out_dir, fmt=args.format, manifest=files)
         done.report(spark).show(truncate=False)
+    elif args.command == "stage":
+        pipeline.run_stage(spark, args.stage, args.out_dir, args.source_dir, args.format, files).show(truncate=False)
     else:
         for name, view in pipeline.dashboard_views(spark, args.results_dir).items():
             print(f"== {name}")

@@ -1,14 +1,20 @@
-"""The whole run in one Spark application, and the reporting views over its results.
-
-``run_pipeline`` ingests the raw files into a table store, builds and stores
-the fact table, flags anomalies and forecasts revenue, writing four result
-tables as headed CSV: ``fact_orders``, ``anomalies``, ``forecast`` and
-``model_metrics``. ``dashboard_views`` rereads those four results and derives
-every reporting view from them.
+"""The four stages of a run, together or each by itself, and the reporting views over their results.
+
+``ingest`` stores the raw tables, ``clean`` builds the fact table from them,
+``anomaly`` flags unusual items of the stored fact table, and ``forecast`` predicts
+revenue from it. Every stage reads only what earlier stages stored, checks that it
+is there before it replaces anything, and replaces its own results alone. So
+``run_stage`` can repeat any stage after a change of its rules, without repeating
+the ones before it; ``run_pipeline`` runs all four in order.
+
+Results are stored tables, and the four that reports are made of (``fact_orders``,
+``anomalies``, ``forecast`` and ``model_metrics``) are also exported as headed CSV.
+``dashboard_views`` rereads those exports and derives every reporting view.
 """
 
 from __future__ import annotations
 
+import functools
 import logging
 import time
 from collections.abc import Mapping
@@ -22,11 +28,11 @@ from martlens.operators import reports as report_ops
 from martlens.operators import series as series_ops
 from martlens.plans.anomaly_jobs import ANOMALY_REPORT_SCHEMA, run_detection
 from martlens.plans.common import FACT_INPUTS
-from martlens.plans.fact_jobs import FACT_SCHEMA, store_fact_table
+from martlens.plans.fact_jobs import FACT_SCHEMA, read_fact_table, store_fact_table
 from martlens.session import cut_lineage, work_path
 from martlens.sources.csv import export_csv, read_csv
 from martlens.sources.ingest import default_manifest, ingest
-from martlens.sources.tables import load_tables
+from martlens.sources.tables import load_tables, require_tables, stored_path, write_table
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +44,13 @@ RESULT_SCHEMAS: dict[str, str] = {
 }
 
 
+# The stages in order, with the stored tables each one reads.
+STAGE_INPUTS: dict[str, tuple[str, ...]] = {
+    "ingest": (), "clean": FACT_INPUTS, "anomaly": ("fact_orders",), "forecast": ("fact_orders",),
+}
+STAGE_REPORT_SCHEMA = "stage string, result string, rows bigint"
+
+
 @dataclass
 class PipelineRun:
     results_dir: str
@@ -50,39 +63,63 @@ class PipelineRun:
         )
 
 
+def run_stage(
+    spark: SparkSession,
+    stage: str,
+    out_dir: str,
+    source_dir: str | None = None,
+    fmt: str = "parquet",
+    manifest: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Run one stage on what ``out_dir`` holds; returns stage, result and rows per result written.
+
+    Only ``ingest`` reads ``source_dir``; ``manifest`` gives the file name of each
+    raw table where it is not ``<table>.<fmt>``. A raw table whose file is missing
+    keeps its stored version and has no row. A missing stored input raises
+    ``FileNotFoundError`` before anything is written.
+    """
+    if stage not in STAGE_INPUTS:
+        raise ValueError(f"unknown stage {stage!r}; stages are {', '.join(STAGE_INPUTS)}")
+    store, results = f"{out_dir.rstrip('/')}/store", f"{out_dir.rstrip('/')}/results"
+    require_tables(spark, store, STAGE_INPUTS[stage])
+    if stage == "ingest":
+        if source_dir is None:
+            raise ValueError("the ingest stage needs the folder of raw files")
+        loaded = ingest(spark, source_dir, store, default_manifest(fmt) | dict(manifest or {}), fmt)
+        rows = {r["table"]: r["rows"] for r in loaded.collect() if r["status"] == "loaded"}
+    elif stage == "clean":
+        tables = load_tables(spark, store, FACT_INPUTS)
+        build = store_fact_table(spark, tables, store, csv_dir=f"{results}/fact_orders")
+        rows = {"fact_orders": build.clean_rows}
+    else:
+        fact = read_fact_table(spark, stored_path(spark, store, "fact_orders"))
+        if stage == "anomaly":
+            written = {"anomalies": run_detection(fact).anomalies}
+        else:
+            forecast, metrics = model_ops.forecast_series(cut_lineage(series_ops.monthly_features(fact)))
+            written = {"forecast": forecast.coalesce(1), "model_metrics": metrics.coalesce(1)}
+        rows = {}
+        for name, df in written.items():
+            stored = spark.read.schema(df.schema).parquet(write_table(df, store, name))
+            export_csv(stored, f"{results}/{name}", single_file=stage == "forecast")
+            rows[name] = stored.count()
+    for name, n in rows.items():
+        log.info("stage %s: %s, %d rows", stage, name, n)
+    return spark.createDataFrame([(stage, name, n) for name, n in rows.items()], STAGE_REPORT_SCHEMA)
+
+
 def run_pipeline(
     spark: SparkSession, source_dir: str, out_dir: str, fmt: str = "parquet", manifest: Mapping[str, str] | None = None
 ) -> PipelineRun:
-    """Ingest, build the fact table, detect anomalies and forecast; write the four results.
+    """Run the four stages in order; their results lie under ``out_dir``.
 
     ``manifest`` gives the file name of each raw table where it is not ``<table>.<fmt>``.
     """
     run = PipelineRun(results_dir=f"{out_dir}/results", store_dir=f"{out_dir}/store")
-
-    start = time.time()
-    files = default_manifest(fmt) | dict(manifest or {})
-    loaded = ingest(spark, source_dir, run.store_dir, files, fmt).collect()
-    run.stages.append(("ingest", run.store_dir, sum(r["rows"] or 0 for r in loaded), time.time() - start))
-
-    start = time.time()
-    tables = load_tables(spark, run.store_dir, FACT_INPUTS)
-    build = store_fact_table(
-        spark, tables, f"{out_dir}/tables", csv_dir=f"{run.results_dir}/fact_orders"
-    )
-    run.stages.append(("fact_orders", build.path, build.clean_rows, time.time() - start))
-
-    start = time.time()
-    detection = run_detection(build.fact, csv_dir=f"{run.results_dir}/anomalies")
-    run.stages.append(("anomalies", detection.csv_path, detection.flagged_rows, time.time() - start))
-
-    start = time.time()
-    features = cut_lineage(series_ops.monthly_features(build.fact))
-    forecast, metrics = model_ops.forecast_series(features)
-    export_csv(forecast, f"{run.results_dir}/forecast", single_file=True)
-    export_csv(metrics, f"{run.results_dir}/model_metrics", single_file=True)
-    run.stages.append(("forecast", f"{run.results_dir}/forecast", features.count(), time.time() - start))
-    for stage, output, rows, seconds in run.stages:
-        log.info("stage %s: %s rows -> %s (%.1fs)", stage, rows, output, seconds)
+    for stage in STAGE_INPUTS:
+        start = time.time()
+        rows = run_stage(spark, stage, out_dir, source_dir, fmt, manifest).collect()
+        run.stages.append((stage, ", ".join(r["result"] for r in rows), sum(r["rows"] for r in rows), time.time() - start))
     return run
 
 
@@ -133,6 +170,13 @@ def run_all_stages(spark: SparkSession, source_dir: str) -> DataFrame:
     return run.report(spark)
 
 
+def run_stages_alone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Start every stage by itself on a fresh folder; one row per result written."""
+    out = work_path(spark, "stages")
+    reports = [run_stage(spark, stage, out, source_dir if stage == "ingest" else None) for stage in STAGE_INPUTS]
+    return functools.reduce(DataFrame.unionAll, reports)
+
+
 def refresh_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the stages, reload the four results and derive the views; returns the KPI cards."""
     run = run_pipeline(spark, source_dir, work_path(spark, "run"))

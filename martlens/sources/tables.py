@@ -1,7 +1,13 @@
 """Reading and writing stored tables.
 
-A table lives as Parquet under ``<dir>/<name>.parquet``. Reads always apply the
-declared schema's column names and order; writes replace the whole table.
+A table is either a Parquet file or folder ``<dir>/<name>.parquet`` or, once this
+module has written it, a folder ``<dir>/<name>/`` of versions. Each write adds the
+next version beside the earlier ones, and readers take the newest version that
+was written to its end. A write that fails at any point therefore leaves the
+table as it was, and readers of an earlier version are not disturbed. Earlier
+versions stay until their owner removes them.
+
+Reads always apply the declared schema's column names and order.
 """
 
 from __future__ import annotations
@@ -17,6 +23,32 @@ def table_path(directory: str, name: str) -> str:
     return f"{directory.rstrip('/')}/{name}.parquet"
 
 
+def _versions(spark: SparkSession, directory: str, name: str) -> list[tuple[str, bool]]:
+    """The folders of a table's versions, oldest first, and whether each is complete."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{directory.rstrip('/')}/{name}/version-*")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    found = sorted(f.getPath().toString() for f in files.globStatus(path) or ())
+    marker = lambda v: spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")
+    return [(v, files.exists(marker(v))) for v in found]
+
+
+def stored_path(spark: SparkSession, directory: str, name: str) -> str:
+    """Where the table's rows lie: its newest complete version, else ``<name>.parquet``."""
+    complete = [path for path, done in _versions(spark, directory, name) if done]
+    return complete[-1] if complete else table_path(directory, name)
+
+
+def require_tables(spark: SparkSession, directory: str, names: Iterable[str]) -> None:
+    """Raise ``FileNotFoundError`` when a table is not stored in ``directory``."""
+    missing = []
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(stored_path(spark, directory, name))
+        if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+            missing.append(name)
+    if missing:
+        raise FileNotFoundError(f"tables not stored in {directory}: {', '.join(missing)}")
+
+
 def read_table(
     spark: SparkSession, directory: str, name: str, columns: Iterable[str] | None = None
 ) -> DataFrame:
@@ -27,7 +59,7 @@ def read_table(
     the declared schema. The projection reaches the Parquet reader as its
     ``ReadSchema``.
     """
-    df = spark.read.parquet(table_path(directory, name))
+    df = spark.read.parquet(stored_path(spark, directory, name))
     if name in RAW_SCHEMAS:
         check_required(name, df.columns)
         wanted = list(columns) if columns is not None else [f.name for f in raw_schema(name)]
@@ -46,11 +78,23 @@ def load_tables(
 
 
 def write_table(df: DataFrame, directory: str, name: str, partition_by: Iterable[str] = ()) -> str:
-    """Replace a stored table with ``df`` (static overwrite, so reruns are idempotent)."""
-    path = table_path(directory, name)
-    writer = df.write.mode("overwrite")
+    """Replace a stored table with ``df``: write its next version and return that version's path."""
+    versions = _versions(df.sparkSession, directory, name)
+    last = int(versions[-1][0].rsplit("-", 1)[1]) if versions else 0
+    path = f"{directory.rstrip('/')}/{name}/version-{last + 1:08d}"
+    writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     parts = list(partition_by)
     if parts:
         writer = writer.partitionBy(*parts)
     writer.parquet(path)
     return path
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Iterable[str]) -> None:
+    """Replace the partitions that ``df`` has rows for; files of all others stay untouched.
+
+    New files are moved in only after all of them are written, so a failing
+    ``df`` changes nothing.
+    """
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
