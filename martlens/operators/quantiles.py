@@ -163,6 +163,34 @@ def exact_quantiles(
     return out, n
 
 
+def counted_quantiles(counts: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = ()) -> DataFrame:
+    """Exact quantiles of values that are given with their number of occurrences ``n``.
+
+    Returns one row per group of ``keys``: the keys, total (all occurrences) and
+    quantiles (an array, interpolated as in ``exact_quantiles``). A task walks the
+    distinct values of a group, however often they occur.
+    """
+    group = Window.partitionBy(*keys)
+    walked = counts.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum("n").alias("n")).withColumns(
+        {
+            "upto": F.sum("n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
+            "total": F.sum("n").over(group),
+        }
+    )
+    ends = []
+    for i, q in enumerate(probs):
+        position = F.lit(float(q)) * (F.col("total") - 1)
+        for name, rank in (("lo", F.floor(position)), ("hi", F.ceil(position))):
+            ends.append(F.min(F.when(F.col("upto") > rank, F.col(value))).alias(f"{name}{i}"))
+    found = walked.groupBy(*keys, "total").agg(*ends)
+
+    def interpolated(i: int, q: float) -> Column:
+        position = F.lit(float(q)) * (F.col("total") - 1)
+        return F.col(f"lo{i}") + (position - F.floor(position)) * (F.col(f"hi{i}") - F.col(f"lo{i}"))
+
+    return found.select(*keys, "total", F.array(*[interpolated(i, q) for i, q in enumerate(probs)]).alias("quantiles"))
+
+
 def approx_quantiles(df: DataFrame, col: str, probs: Sequence[float], accuracy: int) -> list[float | None]:
     """Quantiles read from a ``percentile_approx`` sketch.
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from martlens.plans.common import FACT_ROWS_CTE, sql_interpolated_quantile
 from martlens.plans.fact_jobs import clean_fact
 from martlens.session import cut_lineage, work_path
 from martlens.sources.csv import export_csv
+from martlens.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -210,29 +213,72 @@ ANOMALY_REPORT_SCHEMA = (
 
 
 ITEM_KEY = ("order_id", "order_item_id")
+# The report's columns that are copied from the fact row.
+ANOMALY_REPORT_SOURCES = tuple(
+    c for c in outlier_ops.ANOMALY_REPORT_COLUMNS if c not in ("iqr_price_flag", "iso_anomaly")
+)
 
 
 def fit_isolation_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """The forest's node table: 100 trees grown on 256-row samples, seed 42."""
-    features = outlier_ops.anomaly_features(clean_fact(spark, source_dir), keep=ITEM_KEY)
+    features = cut_lineage(outlier_ops.anomaly_features(clean_fact(spark, source_dir), keep=ITEM_KEY))
     return forest_ops.grow_forest(features, outlier_ops.ANOMALY_FEATURES, keys=ITEM_KEY)
 
 
-def _scored(fact: DataFrame, keep: list[str]) -> DataFrame:
-    """Score ``fact`` rows with a forest fitted on them; the scored rows are materialised."""
-    features = outlier_ops.anomaly_features(fact, keep=ITEM_KEY)
-    model = forest_ops.fit_isolation_forest(features, outlier_ops.ANOMALY_FEATURES, keys=ITEM_KEY)
-    scored = forest_ops.score_rows(fact.select(*keep, *outlier_ops.ANOMALY_FEATURES), model)
-    return cut_lineage(scored.select(*keep, *outlier_ops.ANOMALY_FEATURES, "anomaly_score"))
+@dataclass(frozen=True)
+class Detector:
+    """Both detectors as fitted on some fact rows: price fences, forest and the forest's cut-off score."""
+
+    fences: outlier_ops.Fences
+    nodes: pd.DataFrame  # the forest's node table
+    cutoff: float | None
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        model = forest_ops.IsolationForestModel.from_nodes(self.nodes, outlier_ops.ANOMALY_FEATURES)
+        return forest_ops.score_rows(rows, model)
+
+    def flag(self, scored: DataFrame) -> DataFrame:
+        """Add ``iqr_price_flag`` and ``iso_anomaly`` to scored rows; never null."""
+        return scored.withColumns(
+            {
+                "iqr_price_flag": self.fences.outside("price"),
+                "iso_anomaly": outlier_ops.above("anomaly_score", self.cutoff),
+            }
+        )
+
+    def save(self, spark: SparkSession, store_dir: str) -> None:
+        """Store the detector as two small tables."""
+        limits = [(self.fences.q1, self.fences.q3, self.fences.k, self.cutoff)]
+        write_table(spark.createDataFrame(self.nodes, forest_ops.NODE_SCHEMA).coalesce(1), store_dir, "anomaly_forest")
+        write_table(
+            spark.createDataFrame(limits, "q1 double, q3 double, k double, cutoff double").coalesce(1),
+            store_dir, "anomaly_limits",
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, store_dir: str) -> Detector:
+        q1, q3, k, cutoff = read_table(spark, store_dir, "anomaly_limits").first()
+        return cls(outlier_ops.Fences(q1, q3, k), read_table(spark, store_dir, "anomaly_forest").toPandas(), cutoff)
+
+
+def fit_detector(fact: DataFrame, keep: Sequence[str] = ITEM_KEY, k: float = 4.5) -> tuple[Detector, DataFrame]:
+    """Fit both detectors on ``fact``; returns them and the fact rows with their scores (stored)."""
+    columns = list(dict.fromkeys([*keep, *ITEM_KEY, *outlier_ops.ANOMALY_FEATURES]))
+    base = fact.select(*columns).persist()
+    try:
+        fences = outlier_ops.iqr_fences(base, "price", k)
+        features = outlier_ops.anomaly_features(base, keep=ITEM_KEY)
+        nodes = forest_ops.grow_forest(features, outlier_ops.ANOMALY_FEATURES, keys=ITEM_KEY).toPandas()
+        scored = cut_lineage(Detector(fences, nodes, None).score(base))
+    finally:
+        base.unpersist()
+    return Detector(fences, nodes, forest_ops.score_cutoff(scored)), scored
 
 
 def isolation_flag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Anomaly score of every fact row and the flag on the most isolated 1%."""
-    keep = ["order_id", "order_item_id"]
-    fact = clean_fact(spark, source_dir).select(*keep, *outlier_ops.ANOMALY_FEATURES).persist()
-    scored = _scored(fact, keep)
-    fact.unpersist()
-    return forest_ops.flag_top_scores(scored).select("order_id", "order_item_id", "anomaly_score", "iso_anomaly")
+    detector, scored = fit_detector(clean_fact(spark, source_dir))
+    return detector.flag(scored).select("order_id", "order_item_id", "anomaly_score", "iso_anomaly")
 
 
 @dataclass
@@ -256,13 +302,8 @@ def run_detection(fact: DataFrame, csv_dir: str | None = None, k: float = 4.5) -
     Both detectors are fitted on, and applied to, the whole fact table. Flags
     are added as columns of the scored rows: no join back to the fact table.
     """
-    keep = [c for c in outlier_ops.ANOMALY_REPORT_COLUMNS if c not in ("iqr_price_flag", "iso_anomaly")]
-    keep.append("order_item_id")
-    base = fact.select(*keep).persist()
-    fences = outlier_ops.iqr_fences(base, "price", k)
-    scored = _scored(base, keep)
-    base.unpersist()
-    flagged = forest_ops.flag_top_scores(scored).withColumn("iqr_price_flag", fences.outside("price"))
+    detector, scored = fit_detector(fact, ANOMALY_REPORT_SOURCES, k)
+    flagged = detector.flag(scored)
     anomalies = outlier_ops.anomaly_rows(flagged)
     rate = report_ops.flag_rate(flagged, F.col("iqr_price_flag") | F.col("iso_anomaly")).first()
     csv_path = export_csv(anomalies, csv_dir) if csv_dir else None

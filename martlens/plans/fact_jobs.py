@@ -121,6 +121,15 @@ FROM fact
 FACT_ROWS_PER_FILE = 5_000_000
 
 
+def by_month(fact: DataFrame, rows: int) -> DataFrame:
+    """Rows dealt by range of (month, order) before a write that is partitioned by month.
+
+    Each task then holds one or two months, so a month becomes a few large files
+    instead of one small file per task.
+    """
+    return fact.repartitionByRange(max(1, -(-rows // FACT_ROWS_PER_FILE)), "year_month", "order_id")
+
+
 @dataclass
 class FactBuild:
     """A stored fact table and the row counts of its build."""
@@ -155,11 +164,7 @@ def store_fact_table(
     try:
         threshold = quantile_threshold(clean, "price", outlier_quantile)
         flagged = clean.withColumn("price_outlier", above("price", threshold))
-        # Range-partition on (month, order) before the partitioned write: each
-        # task then holds one or two months, so a month becomes a few large
-        # files instead of one small file per task.
-        files = max(1, -(-seen_clean.get["rows"] // FACT_ROWS_PER_FILE))
-        laid_out = flagged.repartitionByRange(files, "year_month", "order_id")
+        laid_out = by_month(flagged, seen_clean.get["rows"])
         path = write_table(laid_out, out_dir, "fact_orders", partition_by=["year_month"])
         stored = read_fact_table(spark, path)
         csv_path = None

@@ -111,12 +111,19 @@ def reload(
             df = read_source(spark, f"{source_dir.rstrip('/')}/{name}", table, fmt)
             report.append((table, "replaced", _store(df, store_dir, table), None))
         except (PySparkException, Py4JJavaError, ValueError) as err:
-            reason = next(line for line in str(err).splitlines() if line.strip())
+            reason = _reason(err)
             log.warning("kept %s: %s", table, reason)
             report.append((table, "kept", _stored_rows(spark, store_dir, table), reason))
     return spark.createDataFrame(report, REPORT_SCHEMA + ", reason string")
 
 
+def _reason(err: Exception) -> str:
+    """The innermost cause that an error names, else its first line."""
+    lines = [line.strip() for line in str(err).splitlines() if line.strip()]
+    causes = [line.removeprefix("Caused by: ") for line in lines if line.startswith("Caused by: ")]
+    return (causes or lines)[-1 if causes else 0]
+
+
 def _stored_rows(spark: SparkSession, store_dir: str, table: str) -> int | None:
     try:
         return read_table(spark, store_dir, table).count()

@@ -38,19 +38,20 @@ def stored_path(spark: SparkSession, directory: str, name: str) -> str:
     return complete[-1] if complete else table_path(directory, name)
 
 
+def is_stored(spark: SparkSession, directory: str, name: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(stored_path(spark, directory, name))
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)
+
+
 def require_tables(spark: SparkSession, directory: str, names: Iterable[str]) -> None:
     """Raise ``FileNotFoundError`` when a table is not stored in ``directory``."""
-    missing = []
-    for name in names:
-        path = spark._jvm.org.apache.hadoop.fs.Path(stored_path(spark, directory, name))
-        if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
-            missing.append(name)
+    missing = [name for name in names if not is_stored(spark, directory, name)]
     if missing:
         raise FileNotFoundError(f"tables not stored in {directory}: {', '.join(missing)}")
 
 
 def read_table(
-    spark: SparkSession, directory: str, name: str, columns: Iterable[str] | None = None
+    spark: SparkSession, directory: str, name: str, columns: Iterable[str] | str | None = None
 ) -> DataFrame:
     """Scan one stored table, projected to ``columns`` when given.
 
@@ -62,10 +63,10 @@ def read_table(
     df = spark.read.parquet(stored_path(spark, directory, name))
     if name in RAW_SCHEMAS:
         check_required(name, df.columns)
-        wanted = list(columns) if columns is not None else [f.name for f in raw_schema(name)]
         types = {f.name: f.dataType for f in raw_schema(name)}
+        wanted = list(types) if columns is None else df.columns if columns == "*" else list(columns)
         return df.select(
-            *[df[c].cast(types[c]).alias(c) if c in types else df[c] for c in wanted]
+            *[df[f"`{c}`"].cast(types[c]).alias(c) if c in types else df[f"`{c}`"] for c in wanted]
         )
     return df.select(*columns) if columns is not None else df
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from martlens.plans import anomaly_jobs, fact_jobs, io_jobs, marketplace_jobs, report_jobs, series_jobs
+from martlens.plans import anomaly_jobs, fact_jobs, io_jobs, marketplace_jobs, refresh_jobs, report_jobs, series_jobs
 from tests.conftest import canonical, duck_rows
 
 CASES = {
@@ -50,6 +50,7 @@ CASES = {
     "reconcile_payments": (marketplace_jobs.reconcile_payments, marketplace_jobs.RECONCILE_PAYMENTS_SQL),
     "buyer_cohort_retention": (marketplace_jobs.buyer_cohort_retention, marketplace_jobs.BUYER_COHORT_RETENTION_SQL),
     "seller_scorecard": (marketplace_jobs.seller_scorecard, marketplace_jobs.SELLER_SCORECARD_SQL),
+    "price_fence_history": (refresh_jobs.price_fence_history, refresh_jobs.PRICE_FENCE_HISTORY_SQL),
     "shipping_lanes": (marketplace_jobs.shipping_lanes, marketplace_jobs.SHIPPING_LANES_SQL),
 }
 

@@ -61,6 +61,7 @@ def test_a_faulty_file_keeps_its_table_and_stops_no_other(spark, scratch):
         report = {r["table"]: r for r in reload(spark, f"{scratch}/second", f"{scratch}/store", files).collect()}
         assert {t for t, r in report.items() if r["status"] == "kept"} == {"order_items", "order_reviews", "buyers"}
         assert all(bool(r["reason"]) == (r["status"] == "kept") for r in report.values())
+        assert "abc" in report["order_items"]["reason"] and "breaks off" in report["order_reviews"]["reason"]
         assert report["merchants"]["rows"] == 1 and report["buyers"]["rows"] == len(before["buyers"])
         for t in ("order_items", "order_reviews", "buyers", "purchase_orders"):
             assert _rows(read_table(spark, f"{scratch}/store", t)) == before[t]
