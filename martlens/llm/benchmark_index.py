@@ -13,7 +13,8 @@ question or answer must stand there as a whole.
 
 The index is built and broadcast in shards of bounded text, each of which is run
 against all documents, so the benchmark may be of any size. Letter case
-and ASCII punctuation are ignored. Null texts and items without words match nothing.
+and ASCII punctuation are ignored; in scripts that put no spaces between words,
+every character is a word. Null texts and items without words match nothing.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ THRESHOLD = 0.75
 OVERLAP = 0.6
 RUN = 4
 K1, B = 1.2, 0.75
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _ANSWER = re.compile(r"(?<=[.!?:\n])\s+(?=\S)")
 
 
@@ -65,7 +67,10 @@ def _runs(words: Texts, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _plain_words(texts: pa.Array) -> Texts:
-    return read_texts(pc.utf8_lower(texts), BARE)
+    lower = pc.utf8_lower(texts)
+    if pc.any(pc.match_substring_regex(lower, _UNSPACED)).as_py():
+        lower = pc.replace_substring_regex(lower, _UNSPACED, r" \0 ")
+    return read_texts(lower, BARE)
 
 
 class ItemIndex:

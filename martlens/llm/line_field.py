@@ -1,9 +1,10 @@
 """Document quality by a linear-chain conditional random field over lines.
 
 Every line gets a label, good or bad, that depends on features of the line and of
-its two neighbours and on the label before it. The weights are fitted on a bounded
-sample of labelled documents (``SAMPLE`` rows), all of whose lines take the
-document's label. The forward-backward algorithm gives each line's probability of
+its two neighbours and on the label before it. The weights are fitted on a sample of
+labelled documents, taken whole: at most ``SAMPLE`` of them, and as many as hold
+``SAMPLE_LINES`` lines together. All their lines take the document's label; chains
+of labels are learned in pieces of ``CHAIN`` lines. The forward-backward algorithm gives each line's probability of
 being good; a document's quality is their mean, weighted by line length.
 
 Only lines with a word count. Null texts and texts without words are read as one
@@ -17,14 +18,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martlens.llm.tables import store
 from martlens.llm.text import read_texts, slices, window_hashes
+from martlens.operators.sampling import below_hash_bound
 
 SAMPLE = 4000
-SAMPLE_LINES = 200
+SAMPLE_LINES = 400_000
+CHAIN = 50
 FEATURES = 10
 STEPS = 250
 _MARKS = np.isin(np.arange(256), list(b"!?.,;:"))
@@ -120,6 +124,8 @@ def fit_field(own: np.ndarray, bounds: np.ndarray, good: np.ndarray, steps: int
     """Weights of the line features and of label pairs that make the given labels likeliest."""
     x = with_neighbours(own, bounds)
     label = np.repeat(good, np.diff(bounds))
+    documents = len(good)
+    bounds = np.union1d(bounds, np.concatenate([np.arange(a, b, CHAIN) for a, b in zip(bounds[:-1], bounds[1:])]))
     weight = np.zeros(x.shape[1] + 4)
     mean, square = np.zeros_like(weight), np.zeros_like(weight)
     later = np.ones(len(x), bool)
@@ -128,10 +134,11 @@ def fit_field(own: np.ndarray, bounds: np.ndarray, good: np.ndarray, steps: int
     np.add.at(seen, (label[later], label[later]), 1)
     for k in range(1, steps + 1):
         chance, pairs = marginals(x @ weight[:-4], weight[-4:].reshape(2, 2), bounds)
-        slope = np.r_[x.T @ (label - chance), (seen - pairs.sum(0)).ravel()] / len(good) - 1e-3 * weight
+        slope = np.r_[x.T @ (label - chance), (seen - pairs.sum(0)).ravel()] / documents - 1e-3 * weight
         mean = 0.9 * mean + 0.1 * slope
         square = 0.99 * square + 0.01 * slope**2
-        weight += 0.1 * mean / (1 - 0.9**k) / (np.sqrt(square / (1 - 0.99**k)) + 1e-8)
+        rate = 0.1 * min(1.0, 2 * (1 - k / (steps + 1)))
+        weight += rate * mean / (1 - 0.9**k) / (np.sqrt(square / (1 - 0.99**k)) + 1e-8)
     return weight[:-4], weight[-4:].reshape(2, 2)
 
 
@@ -147,8 +154,11 @@ def score_documents(weights: tuple[np.ndarray, np.ndarray], texts: pa.Array) ->
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         own, _, bounds = line_features(batch.column("text"))
-        rows = [own[a : min(b, a + SAMPLE_LINES)].ravel() for a, b in zip(bounds[:-1], bounds[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column("good"), pa.array(rows, pa.list_(pa.float64()))], ["good", "lines"])
+        rows = [own[a:b].ravel() for a, b in zip(bounds[:-1], bounds[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("good"), pa.array(np.diff(bounds)), pa.array(rows, pa.list_(pa.float64()))],
+            ["id", "good", "n", "lines"],
+        )
 
 
 def score_quality(
@@ -163,10 +173,15 @@ def score_quality(
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where("good IN (0, 1)")
     known = known.where(~F.coalesce(held_out(F.col("id")), F.lit(True)))
-    chosen = known.distinct().orderBy(F.xxhash64("id"), "id", "good").limit(SAMPLE)
+    known = below_hash_bound(known.distinct().withColumn("order", F.xxhash64("id")), "order", SAMPLE)
+    chosen = known.orderBy("order", "id", "good").limit(SAMPLE).select("id", "good")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").select("good", "text").mapInArrow(_features, "good int, lines array<double>")
-    sample = sample.toPandas()
+    sample = texts.join(F.broadcast(chosen), "id").select("id", "good", "text")
+    schema = StructType([sample.schema["id"], *StructType.fromDDL("good int, n long, lines array<double>")])
+    sample = store(sample.mapInArrow(_features, schema), "labelled-lines")
+    upto = F.sum("n").over(Window.orderBy(F.xxhash64("id"), "id", "good").rowsBetween(Window.unboundedPreceding, 0))
+    fitting = sample.select("id", "good", "n", upto.alias("upto")).where(F.col("upto") <= SAMPLE_LINES).select("id", "good").distinct()
+    sample = sample.join(F.broadcast(fitting), ["id", "good"]).select("good", "lines").toPandas()
     if len(sample):
         lines = [np.asarray(x).reshape(-1, FEATURES) for x in sample["lines"]]
         weights = fit_field(np.vstack(lines), np.cumsum([0, *map(len, lines)]), sample["good"].to_numpy())

@@ -34,7 +34,7 @@ from pyspark.sql.types import StructType
 
 from martlens.llm.text import slices
 
-CACHED_WORDS = 200_000
+CACHED_CHARACTERS = 4_000_000
 _WHITE = re.compile("[\t-\r \x85\xa0  -     　]+")
 
 
@@ -68,6 +68,7 @@ class MergeAutomaton:
             self._add_gadget(step, self.ids[a], self.ids[b], self.ids[a + b])
         self.table: dict[tuple[int, int], bool] = {}
         self.known: dict[str, tuple[int, ...]] = {}
+        self.cached = 0  # characters of the words held in both
         self.known_pieces: dict[str, list[int]] = {}
         self._splitter = re.compile("|".join(map(re.escape, self.special)) or r"(?!)")
 
@@ -143,9 +144,11 @@ class MergeAutomaton:
                 path = self.encode_piece("".join([self.symbols[b] for b in piece.encode()]))
                 self.known_pieces[piece] = path
             out += path
-        for cache in (self.known, self.known_pieces):
-            if len(cache) >= CACHED_WORDS:
-                cache.clear()
+        self.cached += len(word)
+        if self.cached > CACHED_CHARACTERS:
+            self.known.clear()
+            self.known_pieces.clear()
+            self.cached = len(word)
         self.known[word] = result = tuple(out)
         return result
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlens.llm.text import read_texts, slices
+from martlens.operators.sampling import below_hash_bound
 
 UNITS = 8
 WINDOW = 96
@@ -165,13 +166,11 @@ def predict_languages(
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.coalesce(held_out(F.col(id_col)), F.lit(False)).alias("held_out"))
     place = F.pmod(F.xxhash64(id_col, text_col), F.greatest(F.length(text) - WINDOW, F.lit(1))) + 1
-    sample = (
-        docs.where(~F.coalesce(held_out(F.col(id_col)), F.lit(True)) & F.col(lang_col).isNotNull() & (F.length(text) > 0))
-        .select(F.xxhash64(id_col).alias("order"), F.substring(text, place, F.lit(WINDOW)).alias("text"), F.col(lang_col).alias("lang"))
-        .orderBy("order", "text", "lang")
-        .limit(SAMPLE)
-        .toPandas()
+    known = docs.where(~F.coalesce(held_out(F.col(id_col)), F.lit(True)) & F.col(lang_col).isNotNull() & (F.length(text) > 0))
+    known = known.select(
+        F.xxhash64(id_col).alias("order"), F.substring(text, place, F.lit(WINDOW)).alias("text"), F.col(lang_col).alias("lang")
     )
+    sample = below_hash_bound(known, "order", SAMPLE).orderBy("order", "text", "lang").limit(SAMPLE).toPandas()
     names = sorted(set(sample["lang"]))
     labels = np.array([names.index(x) for x in sample["lang"]], np.int64)
     net = fit_network([t.encode() for t in sample["text"]], labels, len(names)) if names else None

@@ -1,17 +1,23 @@
 """Quality rules by robust multivariate outlier detection.
 
-Every text is described by counts, which are turned into six statistics with
-comparable spread. For each language and source the minimum-covariance-
-determinant method finds the centre and scatter of the bulk of its documents:
-random blocks of the group each look for the three quarters of their rows whose
-covariance has the smallest determinant, and the blocks' moments are added up.
-A document is rejected when its Mahalanobis distance from its group is large.
-
-All rows take part, none is sampled: a group with most of the rows is only spread
-over more blocks. Two parameters keep honest texts: ``TOLERANCE`` is the spread
-that is always allowed in each statistic (so that a group full of copies does
-not make its other texts outliers), and ``PRIOR_ROWS`` rows of the whole
-corpus's moments are mixed into each group, which settles small groups.
+Every text is described by counts, which are turned into six statistics. For each
+language and source the minimum-covariance-determinant method finds the centre and
+scatter of the bulk of its documents: random blocks of the group each look for the
+three quarters of their weight whose covariance has the smallest determinant, and
+the blocks' moments are added up. A document is rejected when its Mahalanobis
+distance from its group is large.
+
+The scatter is scaled up from the bulk to the whole group and averaged with that
+within all groups, so that a group of much alike texts doesn't make its others
+outliers; ``PRIOR_ROWS`` rows of the corpus's mean settle small groups. To it comes
+each document's own sampling variance: a text of 60 words has odd shares more
+easily than one of 6,000. It follows from the counts (the root of a count varies
+by a quarter) and not from any labels.
+
+All documents take part, none is sampled: a group with most of the rows is only
+spread over more blocks. Documents with equal statistics have a weight of one plus
+the logarithm of their number, so a text copied a thousand times counts more than
+one, but can't become the norm of its group.
 
 Null texts have no words and fail the base rules; a null language or source is a
 group of its own; repeated rows are judged alike.
@@ -37,8 +43,11 @@ STATISTICS = 6
 BLOCK_ROWS = 4000
 BULK = 0.75
 PRIOR_ROWS = 50
-TOLERANCE = np.array([0.35, 0.07, 0.055, 0.14, 0.07, 0.07])
-CUTOFF = 22.46  # the 0.999 quantile of chi-squared with six degrees of freedom
+POOLED = 0.5
+# Chi-squared with six degrees of freedom: the bulk's scatter is this much smaller than the whole's
+# (0.75 over the share of eight degrees below the 0.75 quantile), and the 0.999 quantile.
+WHOLE_TO_BULK = 1.36
+CUTOFF = 22.46
 
 
 def count_text(texts: pa.Array) -> np.ndarray:
@@ -99,6 +108,18 @@ def statistics(counts: np.ndarray) -> np.ndarray:
     )
 
 
+def sampling_variance(words: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """How much each statistic of a text with so many words and characters varies by chance.
+
+    Word lengths vary by about six. A repeated triple adds six words at a time.
+    """
+    words, chars = np.asarray(words, float), np.asarray(chars, float)
+    root = lambda whole: 0.25 / whole
+    return np.stack(
+        [6 / (words + 50), root(words + 50), root(words + 100), 6 * root(words + 100), root(chars + 200), root(words + 50)], -1
+    )
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         counts = count_text(batch.column("text"))
@@ -108,24 +129,35 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*others, *map(pa.array, counts.T), listed], ["id", "lang", "source", *COUNTS, "x"])
 
 
-def smallest_determinant(x: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-    """Rows of the ``BULK`` subset whose covariance determinant is smallest, by concentration steps."""
-    size = max(int(np.ceil(BULK * len(x))), 1)
-    floor = np.diag((TOLERANCE / 4) ** 2)
+def weighted_scatter(x: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of weighted points."""
+    mean = weight @ x / weight.sum()
+    d = x - mean
+    return mean, (d * weight[:, None]).T @ d / weight.sum()
+
+
+def smallest_determinant(x: np.ndarray, weight: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """The points with ``BULK`` of the weight whose covariance determinant is smallest, by concentration steps."""
+    usual = sampling_variance(500, 2500)
+    floor = np.diag(usual / 100)  # keeps the scatter of equal points invertible
+
+    def nearest(distance: np.ndarray) -> np.ndarray:
+        order = np.argsort(distance, kind="stable")
+        upto = np.searchsorted(np.cumsum(weight[order]), BULK * weight.sum() * (1 - 1e-9))
+        return np.sort(order[: upto + 1])
+
     best, least = np.arange(len(x)), np.inf
-    middle = np.median(x, 0)
-    starts = [np.argsort((((x - middle) / TOLERANCE) ** 2).sum(1), kind="stable")[:size]]
+    starts = [nearest(((x - np.median(x, 0)) ** 2 / usual).sum(1))]
     starts += [rng.permutation(len(x))[: 2 * STATISTICS] for _ in range(8)]
     for chosen in starts:
         for _ in range(12):
-            part = x[chosen]
-            scatter = np.cov(part.T, bias=True).reshape(STATISTICS, STATISTICS) + floor
-            d = x - part.mean(0)
-            after = np.sort(np.argsort(np.einsum("ij,jk,ik->i", d, np.linalg.inv(scatter), d), kind="stable")[:size])
+            mean, scatter = weighted_scatter(x[chosen], weight[chosen])
+            d = x - mean
+            after = nearest(np.einsum("ij,jk,ik->i", d, np.linalg.inv(scatter + floor), d))
             if np.array_equal(after, chosen):
                 break
             chosen = after
-        value = np.linalg.slogdet(np.cov(x[chosen].T, bias=True).reshape(STATISTICS, STATISTICS) + floor)[1]
+        value = np.linalg.slogdet(weighted_scatter(x[chosen], weight[chosen])[1] + floor)[1]
         if value < least:
             best, least = chosen, value
     return best
@@ -135,37 +167,59 @@ _MOMENTS = [f"m{i}" for i in range(1 + STATISTICS + STATISTICS**2)]
 
 
 def _bulk_moments(rows: pd.DataFrame) -> pd.DataFrame:
-    x = np.stack(rows["x"].to_numpy())
-    x = x[np.lexsort(x.T)]
-    x = x[smallest_determinant(x, np.random.default_rng(len(x)))]
-    moments = np.r_[len(x), x.sum(0), (x.T @ x).ravel()]
+    x, weight = np.stack(rows["x"].to_numpy()), 1 + np.log(rows["copies"].to_numpy(float))
+    order = np.lexsort(x.T)
+    x, weight = x[order], weight[order]
+    bulk = smallest_determinant(x, weight, np.random.default_rng(len(x)))
+    x, weight = x[bulk], weight[bulk]
+    moments = np.r_[weight.sum(), weight @ x, ((x * weight[:, None]).T @ x).ravel()]
     return pd.DataFrame([[rows["lang"].iloc[0], rows["source"].iloc[0], *moments]], columns=["lang", "source", *_MOMENTS])
 
 
 def fit_groups(measured: DataFrame) -> DataFrame:
-    """Moments of the bulk of every language and source (lang, source, own, overall)."""
+    """Moments of the bulk of every language and source (lang, source, own, overall).
+
+    ``overall`` has the weight and sums of all groups and the scatter within them.
+    """
     group = [F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")]
-    points = measured.where("n_words >= 50").select(*group, "x").distinct()
-    sizes = points.groupBy("lang", "source").agg(F.count("*").alias("rows"))
+    points = measured.where("n_words >= 50").select(*group, "x").groupBy("lang", "source", "x")
+    points = store(points.agg(F.count("*").alias("copies")), "points")
+    # Stored, so that Spark knows its size and broadcasts it: joining by language and
+    # source would bring a large group together in one task.
+    sizes = store(points.groupBy("lang", "source").agg(F.count("*").alias("rows")), "group-sizes")
     block = F.expr(f"pmod(xxhash64(x), ceil(rows / {BLOCK_ROWS}))")
     schema = "lang string, source string, " + ", ".join(f"{m} double" for m in _MOMENTS)
     blocks = (
         points.join(sizes, ["lang", "source"])
         .withColumn("block", block)
-        .repartition("lang", "source", "block")  # else the join's partitioning keeps a large group in one task
+        .repartition("lang", "source", "block")
         .groupBy("lang", "source", "block")
         .applyInPandas(_bulk_moments, schema)
     )
     groups = store(blocks.groupBy("lang", "source").agg(*(F.sum(m).alias(m) for m in _MOMENTS)), "groups")
-    overall = groups.agg(*(F.coalesce(F.sum(m), F.lit(0.0)).alias(m) for m in _MOMENTS)).first()
+    sums = _MOMENTS[1 : 1 + STATISTICS]
+    within = [
+        F.sum(F.col(m) - F.col(sums[i // STATISTICS]) * F.col(sums[i % STATISTICS]) / F.col("m0"))
+        for i, m in enumerate(_MOMENTS[1 + STATISTICS :])
+    ]
+    overall = groups.agg(*(F.sum(m) for m in _MOMENTS[: 1 + STATISTICS]), *within).first()
     return store(
-        groups.select("lang", "source", F.array(*_MOMENTS).alias("own"), F.array(*map(F.lit, overall)).alias("overall")),
+        groups.select("lang", "source", F.array(*_MOMENTS).alias("own"), F.array(*(F.lit(v or 0.0) for v in overall)).alias("overall")),
         "scatter",
     )
 
 
+def _centre_and_scatter(own: np.ndarray, overall: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    square = (STATISTICS, STATISTICS)
+    mean, usual = own[1 : 1 + STATISTICS] / own[0], overall[1 : 1 + STATISTICS] / overall[0]
+    scatter = own[1 + STATISTICS :].reshape(square) / own[0] - np.outer(mean, mean)
+    within = overall[1 + STATISTICS :].reshape(square) / overall[0]
+    share = own[0] / (own[0] + PRIOR_ROWS)
+    return share * mean + (1 - share) * usual, WHOLE_TO_BULK * ((1 - POOLED) * scatter + POOLED * within)
+
+
 @F.pandas_udf(DoubleType())
-def squared_distance(x: pd.Series, own: pd.Series, overall: pd.Series) -> pd.Series:
+def squared_distance(x: pd.Series, words: pd.Series, chars: pd.Series, own: pd.Series, overall: pd.Series) -> pd.Series:
     """Squared Mahalanobis distance of each point from its group; 0 without any group."""
     out = np.zeros(len(x))
     keys = pd.factorize(own.map(lambda v: b"" if v is None else np.asarray(v).tobytes()))[0]
@@ -173,12 +227,10 @@ def squared_distance(x: pd.Series, own: pd.Series, overall: pd.Series) -> pd.Ser
         at = np.flatnonzero(keys == k)
         if own.iloc[at[0]] is None:
             continue
-        m, every = (np.asarray(v.iloc[at[0]], float) for v in (own, overall))
-        m = m + every * (PRIOR_ROWS / every[0])
-        mean = m[1 : 1 + STATISTICS] / m[0]
-        scatter = m[1 + STATISTICS :].reshape(STATISTICS, STATISTICS) / m[0] - np.outer(mean, mean)
+        mean, scatter = _centre_and_scatter(*(np.asarray(v.iloc[at[0]], float) for v in (own, overall)))
         d = np.stack(x.iloc[at].to_numpy()) - mean
-        out[at] = np.einsum("ij,jk,ik->i", d, np.linalg.inv(scatter + np.diag(TOLERANCE**2)), d)
+        chance = sampling_variance(words.iloc[at], chars.iloc[at])[:, :, None] * np.eye(STATISTICS)
+        out[at] = np.einsum("ij,ij->i", d, np.linalg.solve(scatter + chance, d[:, :, None])[:, :, 0])
     return pd.Series(out)
 
 
@@ -212,7 +264,7 @@ def _with_verdict(measured: DataFrame, groups: DataFrame) -> DataFrame:
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return (
         measured.join(groups, match, "left")
-        .withColumn("distance", F.sqrt(squared_distance("x", "own", "overall")))
+        .withColumn("distance", F.sqrt(squared_distance("x", "n_words", "word_chars", "own", "overall")))
         .withColumn("base_failed", failed)
         .withColumn("kept", ~failed & (F.col("distance") <= float(np.sqrt(CUTOFF))))
     )
