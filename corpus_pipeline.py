@@ -27,7 +27,9 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document holds."""
     kept = repeated_windows.remove_repeats(docs)
-    texts = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast(docs.schema["n_chars"].dataType)}
+    texts = {"text": F.col("kept_text")}
+    if "n_chars" in docs.columns:
+        texts["n_chars"] = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
     return kept.select(*(texts.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 

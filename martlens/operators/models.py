@@ -174,7 +174,8 @@ def fit_model(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
         size = assembled.count()
         if spec.name == "LinearRegression" and size <= len(spec.features) + 1:
             return MinimumNormModel(assembled.collect())
-        if keys and size > POOLED_TRAINING_ROWS:
+        # The normal equations of a linear fit take any number of rows in one pass.
+        if keys and size > POOLED_TRAINING_ROWS and spec.name != "LinearRegression":
             order = F.xxhash64(F.col("features").cast("string"), "label")
             return spec.make().fit(assembled.orderBy(order).limit(POOLED_TRAINING_ROWS))
         parts = max(1, -(-size // TRAIN_ROWS_PER_PARTITION))
