@@ -33,8 +33,15 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.regression import (
+    GBTRegressionModel,
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlens.functions import month_after
@@ -162,6 +169,17 @@ class MinimumNormModel:
         self.weights = np.linalg.lstsq(x - x.mean(0), y - y.mean(), rcond=None)[0] if len(rows) else np.zeros(0)
         self.constant = float(y.mean() - x.mean(0) @ self.weights) if len(rows) else 0.0
 
+    def save(self, path: str) -> None:
+        fitted = [([float(w) for w in self.weights], self.constant)]
+        SparkSession.builder.getOrCreate().createDataFrame(fitted, "weights array<double>, constant double").coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> MinimumNormModel:
+        model = cls([])
+        weights, model.constant = SparkSession.builder.getOrCreate().read.parquet(path).first()
+        model.weights = np.array(weights)
+        return model
+
     def transform(self, rows: DataFrame) -> DataFrame:
         values = vector_to_array("features")
         terms = (values[i] * float(w) for i, w in enumerate(self.weights))
@@ -189,6 +207,23 @@ def fit_model(spec: ModelSpec, rows: DataFrame, keys: Sequence[str]):
         assembled.unpersist()
 
 
+MODEL_TYPES = {
+    m.__name__: m for m in (LinearRegressionModel, RandomForestRegressionModel, GBTRegressionModel, MinimumNormModel)
+}
+
+
+def save_model(model, folder: str) -> str:
+    """Store a fitted model in a new folder below ``folder``, named for its type; returns its path."""
+    path = f"{folder.rstrip('/')}/{type(model).__name__}"
+    model.save(path)
+    return path
+
+
+def load_model(path: str):
+    """A stored model; it predicts what the fitted one did."""
+    return MODEL_TYPES[path.rstrip("/").rsplit("/", 1)[1]].load(path)
+
+
 def fit_all(jobs: Sequence[tuple[ModelSpec, DataFrame]], keys: Sequence[str]) -> list:
     """Fit several (model, rows) pairs at once.
 
@@ -414,9 +449,13 @@ def forecast_series(
     horizon: int = 3,
     min_rows: int = 7,
     metrics: DataFrame | None = None,
+    model_dir: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Backtest, choose, refit and forecast every series.
 
+    With ``model_dir``, the refitted models are stored there, one folder for each
+    chosen type, and the forecast is made with the stored models.
+
     Returns ``(forecast, metrics)``. ``forecast`` holds keys, year_month,
     revenue and type: one 'actual' row per feature row of a series that has
     metrics, then ``horizon`` 'forecast' rows.
@@ -435,6 +474,8 @@ def forecast_series(
         series = usable.join(picked, list(keys), "left_semi") if keys else usable
         plans.append((by_name[name], series, cut_lineage(with_series_scale(series, keys))))
     fitted = fit_all([(spec, scaled) for spec, _series, scaled in plans], keys)
+    if model_dir is not None:
+        fitted = [load_model(save_model(model, model_dir)) for model in fitted]
     forecasts = []
     for (spec, series, scaled), model in zip(plans, fitted):
         scales = scaled.groupBy(*keys).agg(F.first("_s").alias("_s"), F.first("_c").alias("_c"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,3 +113,53 @@ def forecast_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFr
 def forecast_revenue_by_seller(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per seller: actual feature months and a three-month forecast."""
     return _keyed_forecast(spark, source_dir, "seller_id")
+
+
+TRACK_RECORD_SCHEMA = (
+    "origin_month string, year_month string, months_ahead int, model string, forecast double, actual double, baseline double"
+)
+ORIGINS_AT_ONCE = 4
+
+
+def track_record(
+    features: DataFrame,
+    model_dir: str,
+    models: Sequence[model_ops.ModelSpec] | None = None,
+    horizon: int = 3,
+    min_rows: int = 7,
+) -> DataFrame:
+    """What the forecast would have said at each past month end, beside what came.
+
+    An origin is a month with at least ``min_rows`` feature rows up to it and one
+    after it. Only rows up to the origin are learned from. Its model is stored in
+    ``model_dir``/<origin month>, and the forecast is made with the stored model.
+    """
+    spark = features.sparkSession
+    # One row per calendar month of a single series.
+    known = sorted((r["year_month"], r["revenue"]) for r in features.select("year_month", "revenue").collect())
+    actual = dict(known)
+
+    def replay(count: int) -> list[tuple]:
+        origin = known[count - 1][0]
+        baseline = sum(revenue for _, revenue in known[:count]) / count
+        upto = features.where(F.col("year_month") <= origin)
+        forecast, metrics = model_ops.forecast_series(
+            upto, models=models, horizon=horizon, min_rows=min_rows, model_dir=f"{model_dir}/{origin}"
+        )
+        winner = model_ops.best_models(metrics).first()["model"]
+        ahead = forecast.where("type = 'forecast'").orderBy("year_month").select("year_month", "revenue").collect()
+        return [
+            (origin, month, step, winner, revenue, actual[month], baseline)
+            for step, (month, revenue) in enumerate(ahead, 1)
+            if month in actual
+        ]
+
+    # Every fit is a chain of small jobs; several origins at a time keep the executors busy.
+    with ThreadPoolExecutor(ORIGINS_AT_ONCE) as pool:
+        rows = [row for found in pool.map(replay, range(min_rows, len(known))) for row in found]
+    return spark.createDataFrame(rows, TRACK_RECORD_SCHEMA)
+
+
+def forecast_track_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The revenue forecast replayed at every past month end, with the winning models stored."""
+    return track_record(cut_lineage(feature_rows(spark, source_dir)), work_path(spark, "revenue-models"))

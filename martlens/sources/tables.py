@@ -23,13 +23,17 @@ def table_path(directory: str, name: str) -> str:
     return f"{directory.rstrip('/')}/{name}.parquet"
 
 
-def _versions(spark: SparkSession, directory: str, name: str) -> list[tuple[str, bool]]:
-    """The folders of a table's versions, oldest first, and whether each is complete."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{directory.rstrip('/')}/{name}/version-*")
+def find_folders(spark: SparkSession, pattern: str) -> list[tuple[str, bool]]:
+    """The folders that match a path pattern, in order of name, and whether each was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
     found = sorted(f.getPath().toString() for f in files.globStatus(path) or ())
-    marker = lambda v: spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS")
-    return [(v, files.exists(marker(v))) for v in found]
+    marker = lambda folder: spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return [(folder, files.exists(marker(folder))) for folder in found]
+
+
+def _versions(spark: SparkSession, directory: str, name: str) -> list[tuple[str, bool]]:
+    return find_folders(spark, f"{directory.rstrip('/')}/{name}/version-*")
 
 
 def stored_path(spark: SparkSession, directory: str, name: str) -> str:

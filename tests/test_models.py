@@ -86,3 +86,47 @@ def test_keyed_forecast_covers_each_long_series(spark):
     ahead = forecast.where(F.col("type") == "forecast").groupBy("k").count().collect()
     assert {r["k"]: r["count"] for r in ahead} == {"a": 3, "b": 3}
     assert {r["k"] for r in metrics.collect()} == {"a", "b"}
+
+
+@pytest.mark.parametrize("rows", [6, 20])
+def test_stored_models_predict_like_fitted_ones(spark, scratch, rows):
+    features = model_ops.with_series_scale(_features(spark, _months(rows + 4)), ()).cache()
+    specs = [model_ops.linear_model(), model_ops.random_forest_model(trees=5), model_ops.boosted_trees_model()]
+    for spec in specs:
+        model = model_ops.fit_model(spec, features, ())
+        stored = model_ops.load_model(model_ops.save_model(model, scratch))
+        assert model_ops.predict_revenue(stored, spec, features).collect() == model_ops.predict_revenue(model, spec, features).collect()
+
+
+def test_boosted_trees_follow_a_step(spark):
+    """Revenue that doubles with the order count is learned exactly, and nothing beyond it is predicted."""
+    months = [(m, 1000.0 if i % 2 else 2000.0, 10 if i % 2 else 20) for i, (m, _, _) in enumerate(_months(24))]
+    features = _features(spark, months)
+    preds = model_ops.backtest(features, (), [model_ops.boosted_trees_model()]).collect()
+    assert len(preds) == 3
+    assert all(p["predicted"] == pytest.approx(p["actual"], rel=0.01) for p in preds)
+
+
+def test_track_record_knows_nothing_of_later_months(spark, scratch):
+    from martlens.plans.model_jobs import track_record
+
+    months = _months(16)
+    features = _features(spark, months).orderBy("year_month").cache()
+    changed = _features(spark, months[:-1] + [(months[-1][0], months[-1][1] * 3, 500)])
+    models = [model_ops.linear_model(), model_ops.random_forest_model(trees=5)]
+    record = track_record(features, f"{scratch}/a", models).orderBy("origin_month", "year_month").collect()
+    again = track_record(changed, f"{scratch}/b", models).orderBy("origin_month", "year_month").collect()
+    rows = features.orderBy("year_month").collect()
+    expected = [
+        (rows[o]["year_month"], rows[o + k]["year_month"], k)
+        for o in range(6, len(rows)) for k in (1, 2, 3) if o + k < len(rows)
+    ]
+    assert [tuple(r)[:3] for r in record] == expected
+    assert [(r["origin_month"], r["model"], r["forecast"], r["baseline"]) for r in again] == [
+        (r["origin_month"], r["model"], r["forecast"], r["baseline"]) for r in record
+    ]
+    first = record[0]
+    assert first["baseline"] == pytest.approx(np.mean([r["revenue"] for r in rows[:7]]))
+    fresh, _ = model_ops.forecast_series(features.where(F.col("year_month") <= first["origin_month"]), models=models)
+    ahead = fresh.where("type = 'forecast'").orderBy("year_month").collect()
+    assert ahead[0]["revenue"] == pytest.approx(first["forecast"], rel=1e-9)

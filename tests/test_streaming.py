@@ -46,6 +46,9 @@ def test_fact_stream_handles_late_orders_and_restarts(spark, scratch):
     so_far = rollups.read_monthly_revenue(spark, out).collect()
     assert sum(r["order_count"] for r in so_far) == arrived.select("order_id").distinct().count() > 0
     assert rollups.read_kpis(spark, out).first()["items"] == arrived.count()
+    # A merge changes nothing for readers, and batches after it are added to it.
+    rollups.merge_batches(spark, out)
+    assert sorted(rollups.read_monthly_revenue(spark, out).collect()) == sorted(so_far)
     _land(spark, ITEMS[4:], "order_items", items_dir, "w3")
     _land(spark, ORDERS[3:] + ORDERS[:1], "purchase_orders", orders_dir, "w4")  # o1 sent twice
     run()
@@ -62,6 +65,10 @@ def test_fact_stream_handles_late_orders_and_restarts(spark, scratch):
     monthly = rollups.read_monthly_revenue(spark, out)
     assert sorted(monthly.collect()) == sorted(series_jobs.monthly_revenue(spark, batch_dir).collect())
     assert rollups.read_kpis(spark, out).collect() == report_jobs.kpis(spark, batch_dir).collect()
+    rollups.merge_batches(spark, out)
+    rollups.merge_batches(spark, out)
+    assert len(rollups._current_folders(spark, out)[0]) == 1
+    assert rollups.read_kpis(spark, out).collect() == report_jobs.kpis(spark, batch_dir).collect()
 
 
 def test_raw_file_ingest_appends_each_file_once(spark, scratch):
