@@ -6,7 +6,9 @@ have equal minimisers. Consecutive windows with one minimiser form a super-k-mer
 which travels to its minimiser's bucket as one packed string instead of one row
 per window; there all windows are sorted and their first document is found.
 Only minimisers that occur in two documents can hold a repeated window, so the
-others never travel, and exact copies of a packed string travel once.
+others never travel, and exact copies of a packed string travel once. Where a
+minimiser has more than ``BUCKET_STRINGS`` strings, their windows are dealt on by
+their own hashes, so no bucket holds more than that in a task.
 
 A word goes when it lies in a window that also starts in a document with a
 smaller id. Windows are judged on the input. Null texts have no words; rows
@@ -30,6 +32,7 @@ from martlens.llm.text import SPACE, Texts, read_texts, slices, window_hashes
 
 WINDOW = 50
 RUN = 10
+BUCKET_STRINGS = 2000
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -146,6 +149,29 @@ def _sorted_windows(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of packed strings by itself, named by two hashes."""
+    for batch in slices(batches, "packed"):
+        words = read_texts(batch.column("packed"))
+        first = words.windows(WINDOW)
+        row = pa.array(words.row[first])
+        names = [pa.array(window_hashes(words.hashes(k), first, WINDOW, k).view(np.int64)) for k in (0, 1)]
+        of_string = [batch.column(c).take(row) for c in ("minimiser", "key", "lowest", "highest")]
+        yield pa.RecordBatch.from_arrays(
+            [*of_string, pa.array(first - words.words[words.row[first]]), *names],
+            ["minimiser", "key", "lowest", "highest", "from", "hash1", "hash2"],
+        )
+
+
+def _first_documents_by_window(strings: DataFrame) -> DataFrame:
+    """As ``_first_documents``, with one row per window, for strings that are too many for one task."""
+    columns = "minimiser long, key long, lowest long, highest long, `from` long, hash1 long, hash2 long"
+    windows = strings.mapInArrow(_single_windows, columns)
+    earliest = windows.groupBy("hash1", "hash2").agg(F.min("lowest").alias("earliest"), F.max("highest").alias("latest"))
+    found = windows.join(earliest.where("earliest < latest"), ["hash1", "hash2"]).where("earliest < highest")
+    return found.selectExpr("minimiser", "key", "`from`", f"`from` + {WINDOW} AS `to`", "earliest")
+
+
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The word ranges that an earlier document also holds.
 
@@ -160,13 +186,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         _packed, "id long, digest long, start long, minimiser long, packed string"
     )
     packed = store(packed.withColumn("key", F.xxhash64("packed")), "packed")
-    bucketed = (
-        packed.groupBy("minimiser", "key", "packed")
-        .agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
-        .repartition("minimiser")
-        .sortWithinPartitions("minimiser")
-    )
+    strings = packed.groupBy("minimiser", "key", "packed").agg(F.min("id").alias("lowest"), F.max("id").alias("highest"))
+    large = packed.groupBy("minimiser").agg(F.count("*").alias("strings")).where(F.col("strings") > BUCKET_STRINGS)
+    large = store(large.select("minimiser"), "large-buckets")
+    bucketed = strings.join(large, "minimiser", "left_anti").repartition("minimiser").sortWithinPartitions("minimiser")
     earlier = bucketed.mapInArrow(_first_documents, "minimiser long, key long, `from` long, `to` long, earliest long")
+    earlier = earlier.union(_first_documents_by_window(strings.join(large, "minimiser", "left_semi")))
     return (
         packed.select("id", "digest", "start", "minimiser", "key")
         .join(earlier, ["minimiser", "key"])
