@@ -83,11 +83,6 @@ def above(col: str, threshold: float | None) -> Column:
     return F.coalesce(F.col(col) > F.lit(threshold), F.lit(False))
 
 
-def with_price_outlier(fact: DataFrame, q: float = 0.999) -> DataFrame:
-    """Add ``price_outlier``: price strictly above its exact ``q`` quantile."""
-    return fact.withColumn("price_outlier", above("price", quantile_threshold(fact, "price", q)))
-
-
 def anomaly_features(fact: DataFrame, keep: tuple[str, ...] = ("order_id", "order_item_id")) -> DataFrame:
     """The unscaled model features, null and NaN as 0, beside the ``keep`` columns."""
     return fact.select(*keep, *[null_as_zero(c).alias(c) for c in ANOMALY_FEATURES])
