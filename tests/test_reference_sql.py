@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import pytest
 
-from martlens.plans import anomaly_jobs, fact_jobs, io_jobs, marketplace_jobs, refresh_jobs, report_jobs, series_jobs
+from martlens.plans import (
+    anomaly_jobs,
+    buyer_jobs,
+    fact_jobs,
+    io_jobs,
+    marketplace_jobs,
+    refresh_jobs,
+    report_jobs,
+    series_jobs,
+)
 from tests.conftest import canonical, duck_rows
 
 CASES = {
@@ -52,6 +61,10 @@ CASES = {
     "seller_scorecard": (marketplace_jobs.seller_scorecard, marketplace_jobs.SELLER_SCORECARD_SQL),
     "price_fence_history": (refresh_jobs.price_fence_history, refresh_jobs.PRICE_FENCE_HISTORY_SQL),
     "shipping_lanes": (marketplace_jobs.shipping_lanes, marketplace_jobs.SHIPPING_LANES_SQL),
+    "buyer_value_scores": (buyer_jobs.buyer_value_scores, buyer_jobs.BUYER_VALUE_SCORES_SQL),
+    "also_bought": (buyer_jobs.also_bought, buyer_jobs.ALSO_BOUGHT_SQL),
+    "revenue_by_city": (buyer_jobs.revenue_by_city, buyer_jobs.REVENUE_BY_CITY_SQL),
+    "complaint_words": (buyer_jobs.complaint_words, buyer_jobs.COMPLAINT_WORDS_SQL),
 }
 
 
