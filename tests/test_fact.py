@@ -112,3 +112,14 @@ def test_fact_is_the_same_without_adaptive_skew_handling(spark, shop):
         assert canonical(fact_jobs.join_order_tables(spark, shop).collect()) == expected
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_written_months_are_dealt_in_bounded_parts(spark):
+    """However many items one month has, no task of the write takes most of them."""
+    rows = 1_600_000
+    fact = spark.range(rows).selectExpr("if(id % 10 = 0, '2018-01', '2018-02') year_month", "cast(id as string) order_id")
+    dealt = fact_jobs.by_month(fact, rows).groupBy(F.spark_partition_id().alias("part")).agg(
+        F.count("*").alias("rows"), F.count_distinct("year_month").alias("months")
+    ).collect()
+    assert sum(r["rows"] for r in dealt) == rows and max(r["rows"] for r in dealt) < 700_000
+    assert sum(r["months"] for r in dealt) <= len(dealt) + 1
