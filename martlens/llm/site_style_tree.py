@@ -11,9 +11,13 @@ adverts recur from page to page: a branch in which no part reaches
 
 What a page declares itself comes first: elements that HTML reserves for menus,
 footers, forms and the like, or whose class or id names such a part, are always
-noise; text inside an ``article`` or ``main`` element always counts, so that an
-article published on many pages is not taken for a repeated notice. A host with
-few pages is judged by these declarations alone.
+noise and leave the page before the tree is built. Everything else is judged by the
+tree. Content declared as ``article`` or ``main`` is a part of the tree of its own,
+so that it lends no importance to what stands around it. There only whole sections
+are cut, such as a box or a list that recurs: a heading or a table's head that
+recurs in other text belongs to it. A page whose declared content would lose more
+than half of its text keeps all of it: that is an article published on many pages,
+not a repeated notice. A host with few pages is judged by the declarations alone.
 
 Rules: null and empty pages have an empty text; a missing url makes a host of its
 own; white space inside a block becomes one space, blocks are joined by an empty
@@ -61,6 +65,8 @@ NOISE_WORDS = set(
 # A class such as has-sidebar or entry-header describes content beside or inside such a part.
 STATES = set("has with without no not is hide show overflow".split())
 CONTENT_WORDS = set("article content entry page post section story title".split())
+# Elements that hold a part of an article; others are headings, paragraphs, rows and the like within one.
+SECTIONS = set("div section ul ol dl table".split())
 HEAD_TAGS = set("head meta link base title style script noscript template".split())
 DEPTH = 64
 
@@ -211,8 +217,13 @@ _BORDERS = {
 }
 
 
-def _undeclared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every node outside declared main content with its distinct texts and layouts.
+_NODE_SCHEMA = pa.schema(
+    {"host": pa.string(), "main": pa.bool_(), "path": pa.string(), "text": pa.string(), "layout": pa.string(), "digest": pa.int64()}
+)
+
+
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every node of every page, but for declared noise, with its distinct texts and layouts.
 
     A row without either stands for the page as a whole, once for each node.
     """
@@ -220,53 +231,66 @@ def _undeclared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[tuple, None] = {}
         for host, page, key in zip(*(batch.column(c).to_pylist() for c in ("host", "html", "digest"))):
             for path, main, text, layout in page_nodes(page or ""):
-                if not main and path:
-                    rows[host, path, None, None, key] = rows[host, path, text, layout, key] = None
-        names = ("host", "path", "text", "layout")
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip((*names, "digest"), r)) for r in rows],
-            pa.schema([*((n, pa.string()) for n in names), ("digest", pa.int64())]),
-        )
+                if path:
+                    rows[host, main, path, None, None, key] = rows[host, main, path, text, layout, key] = None
+        columns = zip(*rows) if rows else [()] * len(_NODE_SCHEMA)
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _NODE_SCHEMA)], schema=_NODE_SCHEMA)
+
+
+_NODE = ("host", "main", "path")
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
-    """The style tree of each host: host, path, m (distinct pages with the node) and importance.
+    """The style tree of each host: host, main (declared content), path, m (distinct pages with the node), importance.
 
     A text or layout seen in k of the m pages has the entropy log k in base m: 0 when
     one page has it, 1 when all do. A node's importance is 1 less the mean entropy of
     its distinct texts or, if it has none, of its distinct layouts.
     """
-    nodes = pages.mapInArrow(_undeclared, "host string, path string, text string, layout string, digest long")
+    nodes = pages.mapInArrow(_nodes, "host string, main boolean, path string, text string, layout string, digest long")
     kind = F.expr("CASE WHEN text IS NOT NULL THEN 'text' WHEN layout IS NOT NULL THEN 'layout' ELSE 'page' END")
-    seen = nodes.select("host", "path", kind.alias("kind"), F.xxhash64("text", "layout").alias("value"), "digest").distinct()
-    values = seen.groupBy("host", "path", "kind", "value").agg(F.count("*").alias("k"))
+    seen = nodes.select(*_NODE, kind.alias("kind"), F.xxhash64("text", "layout").alias("value"), "digest").distinct()
+    values = seen.groupBy(*_NODE, "kind", "value").agg(F.count("*").alias("k"))
     mean = lambda kind: F.avg(F.expr(f"if(kind = '{kind}', ln(k), NULL)"))
-    return values.groupBy("host", "path").agg(
+    return values.groupBy(*_NODE).agg(
         F.max(F.expr("if(kind = 'page', k, 0)")).alias("m"), F.coalesce(mean("text"), mean("layout")).alias("entropy")
-    ).where(f"m >= {MIN_PAGES}").selectExpr("host", "path", "m", "1 - entropy / ln(m) importance")
+    ).where(f"m >= {MIN_PAGES}").selectExpr(*_NODE, "m", "1 - entropy / ln(m) importance")
 
 
 def noisy_branches(pages: DataFrame) -> DataFrame:
-    """The branches of each host's style tree that matter too little (host, noise: their topmost paths)."""
+    """The branches of each host's style tree that matter too little: host, noise (main and path of each)."""
     nodes = store(node_importance(pages), "style-trees")
     above = F.expr("transform(sequence(2, size(split(path, '/'))), n -> array_join(slice(split(path, '/'), 1, n), '/'))")
-    in_branch = nodes.select("host", F.explode(above).alias("path"), "m", "importance")
-    branches = in_branch.groupBy("host", "path").agg(
+    in_branch = nodes.select("host", "main", F.explode(above).alias("path"), "m", "importance")
+    branches = in_branch.groupBy(*_NODE).agg(
         F.try_divide(F.sum(F.col("m") * F.col("importance")), F.sum("m")).alias("importance")
     )
-    highest = branches.select("host", F.explode(above).alias("path"), "importance")
-    highest = highest.groupBy("host", "path").agg(F.max("importance").alias("highest"))
+    highest = branches.select("host", "main", F.explode(above).alias("path"), "importance")
+    highest = highest.groupBy(*_NODE).agg(F.max("importance").alias("highest"))
     noisy = highest.where(F.col("highest") < MIN_IMPORTANCE)
-    return noisy.groupBy("host").agg(F.collect_list("path").alias("noise"))
+    return noisy.groupBy("host").agg(F.collect_list(F.struct("main", "path")).alias("noise"))
+
+
+def _in_noise(main: bool, path: str, noise: set[tuple[bool, str]]) -> bool:
+    """Whether a node lies in a branch to be cut; in declared content, in a whole section of it."""
+    while main and (main, path) in noise and path.rpartition("/")[2].partition(".")[0] not in SECTIONS:
+        path = path.rpartition("/")[0]
+    return (main, path) in noise
+
+
+def shown_texts(page: str, noise: set[tuple[bool, str]]) -> list[str]:
+    """The text blocks of a page that remain once its host's noisy branches are cut."""
+    blocks = [(text, main, _in_noise(main, path, noise)) for path, main, text, _ in page_nodes(page) if text]
+    declared = sum(len(text) for text, main, _ in blocks if main)
+    lost = sum(len(text) for text, main, cut in blocks if main and cut)
+    return [text for text, main, cut in blocks if not cut or (main and 2 * lost > declared)]
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
         texts = []
         for page, noise in zip(batch.column("html").to_pylist(), batch.column("noise").to_pylist()):
-            cut = set(noise or ())
-            shown = (text for path, main, text, _ in page_nodes(page or "") if text and (main or path not in cut))
-            texts.append("\n\n".join(shown))
+            texts.append("\n\n".join(shown_texts(page or "", {(n["main"], n["path"]) for n in noise or ()})))
         lengths = pa.array(map(len, texts), pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column("page"), pa.array(texts, pa.string()), lengths], ["page", "text", "n_chars"])
 

@@ -74,3 +74,24 @@ def test_inner_nodes_have_importances(spark):
     found = {r["path"]: (r["m"], r["importance"]) for r in node_importance(pages).collect()}
     assert found["/body/div.a"] == (40, pytest.approx(0)) and found["/body/div.a/ul"] == (40, pytest.approx(0))
     assert found["/body/div.c/p"][1] > 0.9 > 0.5 > found["/body/div.d/div"][1]
+
+
+def test_recurring_parts_of_articles_are_cut(spark):
+    """A box that recurs inside articles goes; recurring headings, and articles published on many pages, stay."""
+    box = '<div class="k"><p>Get our weekly letter.</p></div>'
+    story = lambda i: f"<h2>Summary</h2><p>What happened in town {i} on that day.</p><h2>Details</h2><p>All that is known of case {i}.</p>"
+    rows = [(i, "http://news.example/", f"<article>{story(i)}{box}</article>") for i in range(20)]
+    copied = "<p>The same long report, word for word, on every page of this site.</p>"
+    rows += [(100 + i, "http://copies.example/", f"<p>Page {i}</p><article><h1>Report {i}</h1><div>{copied}</div></article>") for i in range(20)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"].split("\n\n") for r in extract_main_text(frame).collect()}
+    for i in range(20):
+        assert got[i] == ["Summary", f"What happened in town {i} on that day.", "Details", f"All that is known of case {i}."]
+        assert got[100 + i] == [f"Page {i}", f"Report {i}", copied[3:-4]]
+
+
+def test_declared_content_is_in_the_tree(spark):
+    rows = [(f"<article><p>Story {i}</p><ul><li>Send to a friend</ul></article>",) for i in range(10)]
+    pages = spark.createDataFrame(rows, "html string").select(F.lit("a.example").alias("host"), "html", F.xxhash64("html").alias("digest"))
+    found = {(r["main"], r["path"]): r["importance"] for r in node_importance(pages).collect()}
+    assert found[True, "/article/p"] == pytest.approx(1) and found[True, "/article/ul/li"] == pytest.approx(0)
